@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 EXPORT_COLUMNS = ("id", "title", "body", "tags")
 
+# Never matched by a field, so only empty unquoted fields read as null while
+# quoted empty fields stay empty strings.
+NULL_MARKER = "\u0000<null>\u0000"
+
 
 def read_question_csv(spark: SparkSession, path_glob: str,
                       columns: tuple[str, ...] = EXPORT_COLUMNS) -> DataFrame:
@@ -24,6 +28,8 @@ def read_question_csv(spark: SparkSession, path_glob: str,
           .option("escape", '"')
           .option("inferSchema", "false")
           .option("mode", "PERMISSIVE")
-          .option("lineSep", "\n")
+          .option("ignoreLeadingWhiteSpace", "false")
+          .option("ignoreTrailingWhiteSpace", "false")
+          .option("nullValue", NULL_MARKER)
           .csv(path_glob))
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
