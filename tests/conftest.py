@@ -9,8 +9,9 @@ from twinseek.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="twinseek-test-"))
+    sc = session.sparkContext
+    if not sc.getConf().get("spark.checkpoint.dir", None) and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="twinseek-test-"))
     yield session
     session.stop()
 

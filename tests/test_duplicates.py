@@ -51,7 +51,7 @@ def test_related_lists_match_brute_force(odd_index):
             lists[a].append((-round(s, 6), b))
             lists[b].append((-round(s, 6), a))
     expected = {(a, r): o for a, l in lists.items() for r, (_, o) in enumerate(sorted(l)[:5])}
-    got = {(r.id, r.rank): r.related_id for r in related(odd_index.vectors, odd_index.idf, 5, 0.3).collect()}
+    got = {(r.id, r.rank): r.related_id for r in related(odd_index.vectors, 5).collect()}
     assert got == expected
 
 

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinseek.session import broadcast_if_small, persisted
+from twinseek.config import MAX_BROADCAST_ROWS
+from twinseek.session import broadcast_if_small
 
 
 def _tag_match(mode: str) -> tuple[Column, Column]:
@@ -29,19 +30,21 @@ def _tag_match(mode: str) -> tuple[Column, Column]:
 
 
 def candidate_pairs(requests: DataFrame, vectors: DataFrame, mode: str = "any",
-                    doc_cols: tuple[str, ...] = (), shared_tags: bool = False) -> DataFrame:
+                    doc_cols: tuple[str, ...] = (), shared_tags: bool = False,
+                    small: bool | None = None) -> DataFrame:
     """(job, id, *doc_cols) for stored questions sharing a request tag
     ('any') or carrying every request tag ('all'). Each pair appears once.
     With ``shared_tags``, adds n_shared_tags, the number of request tags the
     question carries.
 
     ``requests`` has job and tags (a clean, repeat-free list); ``vectors``
-    has id and tags.
+    has id and tags. ``small`` tells whether the request side may be
+    broadcast; when None its size is checked here.
     """
     tag_expr, cond = _tag_match(mode)
     req = (requests.where(F.size("tags") > 0)
            .select("job", tag_expr.alias("tag"), F.col("tags").alias("job_tags")))
-    req = broadcast_if_small(persisted(req))
+    req = broadcast_if_small(req, small=small)
     docs = vectors.select("id", F.col("tags").alias("doc_tags"),
                           F.explode("tags").alias("tag"), *doc_cols)
     extra = [F.size(F.array_intersect("doc_tags", "job_tags")).alias("n_shared_tags")] \
@@ -49,7 +52,8 @@ def candidate_pairs(requests: DataFrame, vectors: DataFrame, mode: str = "any",
     return docs.join(req, "tag").where(cond).select("job", "id", *doc_cols, *extra)
 
 
-def score_pairs(pairs: DataFrame, request_vectors: DataFrame) -> DataFrame:
+def score_pairs(pairs: DataFrame, request_vectors: DataFrame,
+                small: bool | None = None) -> DataFrame:
     """(job, id, shared_terms, dot, score) for pairs with a positive dot.
 
     ``pairs`` carries the stored side's indices, values and norm;
@@ -59,7 +63,7 @@ def score_pairs(pairs: DataFrame, request_vectors: DataFrame) -> DataFrame:
              .select("job", F.col("norm").alias("q_norm"),
                      F.inline(F.arrays_zip(F.col("indices").alias("bucket"),
                                            F.col("values").alias("qw")))))
-    qpost = broadcast_if_small(persisted(qpost))
+    qpost = broadcast_if_small(qpost, small=small)
     dpost = pairs.select("job", "id", F.col("norm").alias("d_norm"),
                          F.inline(F.arrays_zip(F.col("indices").alias("bucket"),
                                                F.col("values").alias("w"))))
@@ -73,9 +77,26 @@ def score_pairs(pairs: DataFrame, request_vectors: DataFrame) -> DataFrame:
                     F.try_divide(F.col("dot"), F.col("q_norm") * F.col("d_norm")).alias("score")))
 
 
-def cosine_scores(request_vectors: DataFrame, vectors: DataFrame, mode: str = "any") -> DataFrame:
-    """Cosine of each request with each of its tag candidates."""
+def request_side_is_small(request_vectors: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a batch's request tags and postings may be broadcast: one
+    aggregation measures the batch (requests, tag rows, posting rows)."""
+    sizes = request_vectors.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.size("tags")), F.lit(0)).alias("tag_rows"),
+        F.coalesce(F.sum(F.size("indices")), F.lit(0)).alias("posting_rows")).first()
+    return max(sizes["rows"], sizes["tag_rows"], sizes["posting_rows"]) <= max_rows
+
+
+def cosine_scores(request_vectors: DataFrame, vectors: DataFrame, mode: str = "any",
+                  small: bool | None = None) -> DataFrame:
+    """Cosine of each request with each of its tag candidates.
+
+    ``request_vectors`` should be persisted; it is measured once and read by
+    both broadcast joins.
+    """
+    if small is None:
+        small = request_side_is_small(request_vectors)
     live = vectors.where(F.col("norm") > 0)
     pairs = candidate_pairs(request_vectors.where(F.col("norm") > 0), live, mode,
-                            doc_cols=("indices", "values", "norm"))
-    return score_pairs(pairs, request_vectors)
+                            doc_cols=("indices", "values", "norm"), small=small)
+    return score_pairs(pairs, request_vectors, small=small)

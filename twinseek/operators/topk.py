@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinseek.config import DEFAULT_K, SCORE_DECIMALS
-from twinseek.session import broadcast_if_small, persisted
+from twinseek.session import broadcast_if_small
 
 
 def top_k(scored: DataFrame, k: int = DEFAULT_K, key: str = "job", item: str = "id",
@@ -27,12 +27,14 @@ def top_k(scored: DataFrame, k: int = DEFAULT_K, key: str = "job", item: str = "
             .select(key, (F.col("__rn") - 1).cast("bigint").alias(rank), item, score))
 
 
-def attach_titles(ranked: DataFrame, vectors: DataFrame, item: str = "id") -> DataFrame:
+def attach_titles(ranked: DataFrame, vectors: DataFrame, item: str = "id",
+                  small: bool | None = None) -> DataFrame:
     """Add each ranked item's stored title (null kept; the row stays).
 
-    The ranked rows are few (k per request); they are broadcast after a size
-    check while the stored table is streamed, column-pruned to id and title.
+    The ranked rows are few (at most k per request); they are broadcast when
+    the request batch is known to be small, or after a size check, while the
+    stored table is streamed, column-pruned to id and title.
     """
-    small = broadcast_if_small(persisted(ranked))
+    small = broadcast_if_small(ranked, small=small)
     titles = vectors.select(F.col("id").alias(item), "title")
     return small.join(titles, item, "left")

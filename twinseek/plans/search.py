@@ -14,7 +14,7 @@ from twinseek.config import DEFAULT_K, DEFAULT_SITE
 from twinseek.functions.format import result_link
 from twinseek.functions.text import split_query_tags
 from twinseek.operators.features import text_counts, unseen_idf, weigh
-from twinseek.operators.scoring import cosine_scores
+from twinseek.operators.scoring import cosine_scores, request_side_is_small
 from twinseek.operators.topk import attach_titles, top_k
 from twinseek.plans.index import Index
 from twinseek.session import persisted
@@ -44,9 +44,10 @@ def vectorize_requests(requests: DataFrame, index: Index) -> DataFrame:
 
 
 def rank_matches(scored: DataFrame, index: Index, k: int = DEFAULT_K,
-                 site: str = DEFAULT_SITE) -> DataFrame:
-    """Best k per job with stored title and link."""
-    ranked = attach_titles(top_k(scored, k), index.vectors)
+                 site: str = DEFAULT_SITE, small: bool | None = None) -> DataFrame:
+    """Best k per job with stored title and link. ``small`` says whether
+    the batch's ranked rows (at most k per request) may be broadcast."""
+    ranked = attach_titles(top_k(scored, k), index.vectors, small=small)
     return ranked.select("job", "rank", "id", "score", "title",
                          result_link(F.col("id"), F.col("title"), site).alias("url"))
 
@@ -57,4 +58,6 @@ def search(requests: DataFrame, index: Index, k: int = DEFAULT_K, mode: str = "a
     to each request among those sharing at least one of its tags (``any``) or
     carrying all of them (``all``). Only positive scores are kept."""
     rv = persisted(vectorize_requests(requests, index))
-    return rank_matches(cosine_scores(rv, index.vectors, mode), index, k, site)
+    small = request_side_is_small(rv)
+    return rank_matches(cosine_scores(rv, index.vectors, mode, small=small), index, k, site,
+                        small=small)

@@ -44,11 +44,24 @@ def ddl(name: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in SCHEMAS[name])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when the files give fewer splits.
+
+    A large export arrives as many files and keeps its scan splits; a small
+    file with one row group would otherwise run all per-row text work in
+    one or two tasks.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, selecting and typing the known
     columns by name so that extra or reordered columns do not matter."""
     df = spark.read.parquet(table_path(data_dir, name))
     cols = SCHEMAS.get(name)
-    if cols is None:
-        return df
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in cols])
+    if cols is not None:
+        df = df.select(*[F.col(c).cast(t).alias(c) for c, t in cols])
+    return spread(df) if name in ("questions", "question_pages") else df
