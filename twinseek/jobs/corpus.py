@@ -73,6 +73,19 @@ def empty_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.empty_documents(corpus_index(spark, data_dir).vectors)
 
 
+# Questions per tag and their share of all questions, in SQL over the
+# questions table: pieces between '|' trimmed of space, tab, LF, VT, FF and CR.
+TAG_FREQUENCY_SQL = """
+WITH q AS (SELECT DISTINCT id, tags FROM questions),
+pieces AS (SELECT id, unnest(string_split(tags, '|')) AS piece FROM q WHERE tags IS NOT NULL),
+named AS (SELECT id, trim(piece, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tag
+          FROM pieces)
+SELECT tag, count(DISTINCT id) AS questions,
+       count(DISTINCT id) / (SELECT count(*) FROM q) AS share
+FROM named WHERE tag <> '' GROUP BY tag
+"""
+
+
 def tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """(tag, questions, share): how many comparisons each tag filter implies."""
     tagged = question_tags(questions(spark, data_dir)).persist()

@@ -100,6 +100,15 @@ def score_format(spark: SparkSession, data_dir: str) -> DataFrame:
         packed_result(F.col("id"), F.col("score")).alias("packed"))
 
 
+# Links of every stored question, in SQL over the questions table.
+RESULT_LINK_SQL = """
+SELECT DISTINCT id,
+       'https://qa.example.com/questions/' || CAST(id AS VARCHAR) || '/'
+         || replace(coalesce(title, ''), ' ', '-') AS url
+FROM questions
+"""
+
+
 def result_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, url): the link shown beside each stored question."""
     q = distinct_questions(questions(spark, data_dir).select("id", "title"))
