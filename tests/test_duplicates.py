@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from twinseek.operators.components import connected_components
 from twinseek.operators.duplicates import exact_duplicates
-from twinseek.operators.similarity_join import related, similar_pairs, with_top_terms
+from twinseek.operators.related import related_lists
+from twinseek.operators.similarity_join import similar_pairs, with_top_terms
 from twinseek.plans.index import build_index
 from twinseek.sources.tables import read_table
 
@@ -51,8 +52,12 @@ def test_related_lists_match_brute_force(odd_index):
             lists[a].append((-round(s, 6), b))
             lists[b].append((-round(s, 6), a))
     expected = {(a, r): o for a, l in lists.items() for r, (_, o) in enumerate(sorted(l)[:5])}
-    got = {(r.id, r.rank): r.related_id for r in related(odd_index.vectors, 5).collect()}
+    got = {(r.id, r.rank): r.related_id for r in related_lists(odd_index.vectors, 5).collect()}
     assert got == expected
+    # Small blocks split every tag into many block pairs; the lists stay the same.
+    small = {(r.id, r.rank): r.related_id
+             for r in related_lists(odd_index.vectors, 5, block_rows=37).collect()}
+    assert small == expected
 
 
 def test_top_term_pairs(odd_index):
