@@ -27,8 +27,8 @@ from twinseek.session import materialize
 
 @dataclass
 class Index:
-    """A fitted index. ``counts`` and ``vectors`` are hash-partitioned by id
-    when built in this session, and checkpointed to the shared folder."""
+    """A fitted index. When built in this session, ``counts``, ``idf`` and
+    ``vectors`` are Parquet stages in the shared checkpoint folder."""
 
     counts: DataFrame
     idf: DataFrame
