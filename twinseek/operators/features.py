@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from twinseek.config import NUM_FEATURES
 from twinseek.functions.hashing import with_term_counts
@@ -105,3 +107,51 @@ def postings_of(vectors: DataFrame, key: str = "id", carry: tuple[str, ...] = ("
     return vectors.select(key, *carry, F.inline(F.arrays_zip(
         F.col("indices").alias("bucket"), F.col("tfs").alias("tf"),
         F.col("values").alias("weight"))), "norm")
+
+
+def dense_idf(idf: DataFrame, num_features: int = NUM_FEATURES) -> np.ndarray:
+    """The IDF table as a dense array indexed by bucket (0 for absent ones).
+
+    Its size is fixed by ``num_features`` (8 MB for 2^20 buckets), not by
+    the corpus, so it may be collected and broadcast like a fitted model.
+    """
+    pdf = idf.select("bucket", "idf").toPandas()
+    table = np.zeros(num_features)
+    table[pdf["bucket"].to_numpy(dtype=np.int64)] = pdf["idf"].to_numpy(dtype=np.float64)
+    return table
+
+
+def weigh_in_place(counts: DataFrame, idf: DataFrame,
+                   num_features: int = NUM_FEATURES) -> DataFrame:
+    """(id, title, tags, indices, tfs, values, norm) without a shuffle.
+
+    The dense IDF array is broadcast and each Arrow batch of documents is
+    weighted with NumPy: values = tfs * idf[indices], aligned with the
+    ascending indices, and the L2 norm per document. Unlike an explode,
+    join and regroup by id, no posting ever crosses the network.
+    """
+    spark = counts.sparkSession
+    table = spark.sparkContext.broadcast(dense_idf(idf, num_features))
+    cols = counts.select("id", "title", "tags", "indices", "tfs")
+    schema = StructType(list(cols.schema.fields) + [
+        StructField("values", ArrayType(DoubleType())), StructField("norm", DoubleType())])
+
+    def weigh_batches(batches):
+        weights_of = table.value
+        for pdf in batches:
+            lens = np.fromiter((len(x) for x in pdf["indices"]), dtype=np.int64, count=len(pdf))
+            nonempty = [i for i in range(len(pdf)) if lens[i]]
+            if nonempty:
+                idx = np.concatenate([np.asarray(pdf["indices"].iat[i], dtype=np.int64)
+                                      for i in nonempty])
+                tf = np.concatenate([np.asarray(pdf["tfs"].iat[i], dtype=np.float64)
+                                     for i in nonempty])
+            else:
+                idx, tf = np.zeros(0, dtype=np.int64), np.zeros(0)
+            w = tf * weights_of[idx]
+            owner = np.repeat(np.arange(len(pdf)), lens)
+            pdf["norm"] = np.sqrt(np.bincount(owner, weights=w * w, minlength=len(pdf)))
+            pdf["values"] = np.split(w, np.cumsum(lens)[:-1]) if len(pdf) else []
+            yield pdf
+
+    return cols.mapInPandas(weigh_batches, schema)

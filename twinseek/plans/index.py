@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinseek.config import NUM_FEATURES
-from twinseek.operators.features import document_counts, fit_idf, postings_of, weigh
+from twinseek.operators.features import document_counts, fit_idf, postings_of, weigh_in_place
 from twinseek.session import materialize
 
 
@@ -92,7 +92,7 @@ def index_from_counts(counts: DataFrame, num_features: int = NUM_FEATURES) -> In
     """
     num_docs = counts.count()
     idf = materialize(fit_idf(counts, num_docs))
-    vectors = materialize(weigh(counts, idf, "id", carry=("title", "tags")))
+    vectors = materialize(weigh_in_place(counts, idf, num_features))
     return Index(counts=counts, idf=idf, vectors=vectors, num_docs=num_docs,
                  num_features=num_features)
 
