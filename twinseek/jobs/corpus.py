@@ -30,6 +30,19 @@ def question_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(questions(spark, data_dir))
 
 
+# Each question's tag list, in SQL over the questions table: split at '|',
+# pieces trimmed of space, tab, LF, VT, FF and CR, empties and later repeats
+# dropped, first-appearance order kept.
+CORPUS_TAGS_SPLIT_SQL = """
+SELECT DISTINCT id,
+       list_filter(l, lambda x, i: x <> '' AND list_position(l, x) = i) AS tags
+FROM (SELECT id,
+             list_transform(string_split(coalesce(tags, ''), '|'),
+                            lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS l
+      FROM questions)
+"""
+
+
 def corpus_tags_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, tags): each question's tag list."""
     return question_tags(questions(spark, data_dir))

@@ -45,6 +45,25 @@ def query_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("values").alias("weight")))).select("job", "bucket", "tf", "weight", "norm")
 
 
+# The latest change per question, in SQL over the change feed: replayed
+# records (same change_id) count once; greatest edited_at, then change_id.
+UPDATE_LATEST_VERSION_SQL = """
+WITH once AS (SELECT DISTINCT * FROM question_changes),
+ranked AS (SELECT *,
+                  row_number() OVER (PARTITION BY question_id
+                                     ORDER BY edited_at DESC, change_id DESC) AS rn,
+                  count(*) OVER (PARTITION BY question_id) AS changes
+           FROM once),
+latest AS (SELECT *,
+                  list_transform(string_split(coalesce(tags, ''), '|'),
+                                 lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS l
+           FROM ranked WHERE rn = 1)
+SELECT question_id, change_id, op, edited_at, title, body,
+       list_filter(l, lambda x, i: x <> '' AND list_position(l, x) = i) AS tags, changes
+FROM latest
+"""
+
+
 def update_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest change per question from the change feed."""
     return latest_changes(changes(spark, data_dir))
