@@ -43,9 +43,10 @@ def document_counts(raw: DataFrame, num_features: int = NUM_FEATURES) -> DataFra
 
 
 def text_counts(df: DataFrame, key: str, text: str = "text",
-                num_features: int = NUM_FEATURES) -> DataFrame:
-    """(key, indices, tfs) for free text, cleaned and split as bodies are."""
-    toks = df.select(key, tokenize(clean_text(text)).alias("tokens"))
+                num_features: int = NUM_FEATURES, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(key, *carry, indices, tfs) for free text, cleaned and split as
+    bodies are."""
+    toks = df.select(key, *carry, tokenize(clean_text(text)).alias("tokens"))
     return with_term_counts(toks, "tokens", num_features=num_features).drop("tokens")
 
 
