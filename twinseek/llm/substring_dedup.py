@@ -26,9 +26,10 @@ from twinseek.sources.tables import read_table
 
 WINDOW = 50
 
-# Cells in each of the sketch's two rows. More repeated-looking windows pass
+# Rows of the sketch, and cells in each. More repeated-looking windows pass
 # when the corpus has more anchors than this; the result stays the same.
 CELLS = 1 << 25
+ROWS = 4
 
 LAST_ID = (1 << 63) - 1
 
@@ -60,9 +61,9 @@ def anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cells_of_anchors(anchor: np.ndarray, cells: int) -> np.ndarray:
-    """The cell of each anchor in either row of the sketch."""
-    mask = np.uint64(cells - 1)
-    return np.stack([mixed(anchor, 1) & mask, (mixed(anchor, 2) & mask) + np.uint64(cells)]).astype(np.int64)
+    """The cell of each anchor in every row of the sketch."""
+    return np.stack([(mixed(anchor, k + 1) & np.uint64(cells - 1)) + np.uint64(k * cells)
+                     for k in range(ROWS)]).astype(np.int64)
 
 
 def _keys(words: Words) -> np.ndarray:
@@ -100,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cells: int =
             new[1:] = (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1)
             yield cells_of_anchors(anchor[new], cells).ravel()
 
-    counts = summed_cells(source.select("text"), anchor_cells, 2 * cells, cap=2)
+    counts = summed_cells(source.select("text"), anchor_cells, ROWS * cells, cap=2)
     repeated = spark.sparkContext.broadcast(np.packbits(counts > 1))
     del counts
 
