@@ -1,7 +1,7 @@
 import datetime as dt
 
 from twinseek.plans.search import prepared_requests
-from twinseek.sources.messages import parse_requests, request_rejects
+from twinseek.sources.messages import parse_requests, request_rejects, with_request_fields
 from twinseek.sources.changes import latest_changes
 
 # Request payloads below are made up for the test.
@@ -72,3 +72,14 @@ def test_latest_change_wins(spark):
     assert got[10].change_id == 2 and got[10].tags == ["p", "q"] and got[10].changes == 3
     assert got[11].change_id == 5 and got[11].op == "upsert" and got[11].tags == ["r"]
     assert got[12].tags == []
+
+
+def test_payload_is_one_document(spark):
+    # Payloads made up for the test; each breaks the rule in another way.
+    good = '{"index": "a", "text": "t", "tags": []}'
+    cases = {good: None, good + " \n": None, good + '{"b":1}': "not_json", good + " }": "not_json", "[1,2] x": "not_json",
+             "null null": "not_json", "5 abc": "not_json", "1,2": "not_json", "[1,2]": "not_object", "null": "not_object",
+             good[:-1] + ', "text": "u"}': "not_json"}
+    rows = spark.createDataFrame([(bytearray(k.encode()),) for k in cases], "payload binary")
+    got = {bytes(r.payload).decode(): r.reason for r in with_request_fields(rows).collect()}
+    assert got == cases

@@ -60,3 +60,8 @@ def test_score_text_and_links(spark):
     assert out[0].u == "https://qa.example.com/questions/13/Dedupe-a-set"
     assert out[1].u == "https://qa.example.com/questions/7/"
     assert out[2].u == "https://qa.example.com/questions/8/A--b"
+
+
+def test_line_separators_are_no_white_space(spark):
+    df = spark.createDataFrame([("abc \u2028",), ("\u2028",)], "t string")
+    assert [r.x for r in df.select(tokenize("t").alias("x")).collect()] == [["abc", "\u2028"], ["\u2028"]]

@@ -31,7 +31,7 @@ def tokenize(cleaned: Column | str) -> Column:
     """Split at every single whitespace character, dropping trailing empty
     tokens. Null, empty and blank text give an empty array."""
     c = _col(cleaned)
-    trimmed = F.regexp_replace(c, WS_CLASS + "+$", "")
+    trimmed = F.regexp_replace(c, WS_CLASS + "+\\z", "")
     empty = F.array().cast("array<string>")
     return F.when(c.isNull() | (trimmed == F.lit("")), empty).otherwise(
         F.split(trimmed, WS_CLASS, -1))
@@ -39,7 +39,7 @@ def tokenize(cleaned: Column | str) -> Column:
 
 def strip_ws(piece: Column) -> Column:
     """Remove leading and trailing whitespace characters from a string."""
-    return F.regexp_replace(piece, "^" + WS_CLASS + "+|" + WS_CLASS + "+$", "")
+    return F.regexp_replace(piece, "^" + WS_CLASS + "+|" + WS_CLASS + "+\\z", "")
 
 
 def _clean_tag_list(pieces: Column) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from twinseek.jobs.common import corpus_index, questions
 from twinseek.functions.text import clean_text as clean_expr, split_corpus_tags
 from twinseek.operators import diagnostics, features
-from twinseek.operators.quantize import quantize_vectors
 from twinseek.operators.tags import question_tags, tag_index, tag_frequency as tag_counts
 from twinseek.sources.questions import distinct_questions, question_project as project
 
@@ -70,12 +69,6 @@ def vector_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.select("id", F.size("indices").cast("int").alias("n_buckets"), "norm")
 
 
-def weights_quantize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(id, indices, values_q, norm_q): weights rounded to half precision."""
-    return quantize_vectors(corpus_index(spark, data_dir).vectors).select(
-        "id", "indices", "values_q", "norm_q")
-
-
 def corpus_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """(check, rows): rows breaking each cleanliness rule of the export."""
     return diagnostics.corpus_validate(questions(spark, data_dir))

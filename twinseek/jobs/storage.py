@@ -60,8 +60,7 @@ def tag_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(path).select("tag", "id")
 
 
-def weights_quantize_store(spark: SparkSession, data_dir: str,
-                           out_dir: str | None = None) -> DataFrame:
+def weights_quantize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the vector table with half-precision weights; returns it read back."""
     path = out_dir or scratch_path(spark, "vectors-half")
     q = quantize_vectors(corpus_index(spark, data_dir).vectors)

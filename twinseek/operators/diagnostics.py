@@ -33,7 +33,7 @@ def corpus_validate(raw: DataFrame) -> DataFrame:
         "null_title": F.col("title").isNull(),
         "null_body": F.col("body").isNull(),
         "blank_body": F.col("body").isNotNull() & F.regexp_like(
-            F.col("body"), F.lit("^" + WS_CLASS + "*$")),
+            F.col("body"), F.lit("^" + WS_CLASS + "*\\z")),
         "no_tags": F.size(tag_list) == 0,
         "untrimmed_tag": F.coalesce(F.exists(pieces, lambda p: p != strip_ws(p)), F.lit(False)),
         "empty_tag_piece": F.coalesce(

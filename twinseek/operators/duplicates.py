@@ -21,7 +21,7 @@ def exact_duplicates(raw: DataFrame) -> DataFrame:
     q = distinct_questions(raw.select("id", "body"))
     cleaned = clean_text("body")
     keyed = (q.where(F.col("body").isNotNull()
-                     & ~F.regexp_like(F.col("body"), F.lit("^" + WS_CLASS + "*$")))
+                     & ~F.regexp_like(F.col("body"), F.lit("^" + WS_CLASS + "*\\z")))
              .select("id", F.sha2(cleaned, 256).alias("digest"),
                      F.length(cleaned).alias("len")))
     groups = (keyed.groupBy("digest", "len")

@@ -29,12 +29,13 @@ def top_k(scored: DataFrame, k: int = DEFAULT_K, key: str = "job", item: str = "
 
 def attach_titles(ranked: DataFrame, vectors: DataFrame, item: str = "id",
                   small: bool | None = None) -> DataFrame:
-    """Add each ranked item's stored title (null kept; the row stays).
+    """Add each ranked item's stored title, which may be null.
 
-    The ranked rows are few (at most k per request); they are broadcast when
-    the request batch is known to be small, or after a size check, while the
-    stored table is streamed, column-pruned to id and title.
+    Every ranked item has one stored row, so an inner join loses nothing and
+    lets Spark broadcast the ranked rows (at most k per request), when they
+    are known to be few or pass a size check, while the stored table is
+    streamed, column-pruned to id and title.
     """
     small = broadcast_if_small(ranked, small=small)
     titles = vectors.select(F.col("id").alias(item), "title")
-    return small.join(titles, item, "left")
+    return small.join(titles, item)

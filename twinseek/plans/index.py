@@ -8,6 +8,7 @@ Stored layout under one folder (each a Parquet table):
 ``vectors``    id, title, tags, indices, tfs, values, norm, size
 ``postings``   id, tags, bucket, tf, weight, norm
 ``tag_index``  tag, id  (range-partitioned by tag)
+``deleted``    id, applied_at, applied_change  (questions removed by changes)
 
 Only the body is featurized; the title is kept for display.
 """
@@ -36,6 +37,7 @@ class Index:
     num_docs: int
     num_features: int = NUM_FEATURES
     drop_empty: bool = False
+    deleted: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -60,10 +62,18 @@ class Index:
         """(tag, id), one row per distinct pair; tag lists hold no repeats."""
         return self.vectors.select(F.explode("tags").alias("tag"), "id")
 
+    def deleted_questions(self) -> DataFrame:
+        """(id, applied_at, applied_change) of questions that a change removed.
+        They count for nothing but to tell which later changes are outdated."""
+        if self.deleted is not None:
+            return self.deleted
+        return self.spark.createDataFrame([], "id bigint, applied_at timestamp, applied_change bigint")
+
     def write(self, path: str) -> None:
         """Store every table under ``path``, replacing an earlier index there."""
         write_model(self, path)
         self.counts.write.mode("overwrite").parquet(os.path.join(path, "counts"))
+        self.deleted_questions().write.mode("overwrite").parquet(os.path.join(path, "deleted"))
         (self.vectors.withColumn("size", F.lit(self.num_features)).sortWithinPartitions("id")
          .write.mode("overwrite").parquet(os.path.join(path, "vectors")))
         (self.postings().sortWithinPartitions("id", "bucket")
@@ -118,4 +128,5 @@ def load_index(spark: SparkSession, path: str) -> Index:
     vectors = spark.read.parquet(os.path.join(path, "vectors")).drop("size")
     return Index(counts=counts, idf=idf, vectors=vectors,
                  num_docs=int(row["num_docs"]), num_features=int(row["num_features"]),
-                 drop_empty=bool(row["drop_empty"]))
+                 drop_empty=bool(row["drop_empty"]),
+                 deleted=spark.read.parquet(os.path.join(path, "deleted")))

@@ -2,7 +2,8 @@
 
 A valid payload is UTF-8 text holding one JSON object whose ``index`` is a
 non-empty string, ``text`` a string and ``tags`` an array of strings without
-nulls. Decoding uses Spark's VARIANT type, so key order, extra fields and
+nulls. An object that repeats a key has no single meaning and counts as no
+JSON. Decoding uses Spark's VARIANT type, so key order, extra fields and
 ``\\u`` escapes do not matter and no Python runs per message.
 """
 
@@ -29,8 +30,11 @@ def with_request_fields(messages: DataFrame, payload: str = "payload") -> DataFr
     s = F.col(payload).cast("string")
     utf8 = F.call_function("is_valid_utf8", s)
     v = F.when(utf8, F.call_function("try_parse_json", s))
-    # One document only: an object must be the last thing in the payload.
-    single = F.regexp_like(s, F.lit("\\}[ \\t\\n\\r]*$"))
+    # One document only: the parser stops after the first, so the payload is
+    # also parsed as the first of exactly two elements of an array.
+    pair = F.call_function("try_parse_json", F.concat(F.lit("["), s, F.lit(',"end of payload"]')))
+    second, third = (F.call_function("try_variant_get", pair, F.lit(f"$[{k}]"), F.lit("string")) for k in (1, 2))
+    single = F.coalesce((second == "end of payload") & third.isNull(), F.lit(False))
     kind = _kind(v)
     index, text, tags = (F.call_function("variant_get", v, F.lit(f"$.{n}"))
                          for n in ("index", "text", "tags"))
@@ -39,9 +43,8 @@ def with_request_fields(messages: DataFrame, payload: str = "payload") -> DataFr
                & ~F.exists(tag_list, lambda t: t.isNull()))
     index_str = F.call_function("variant_get", index, F.lit("$"), F.lit("string"))
     reason = (F.when(~utf8, F.lit("not_utf8"))
-              .when(v.isNull(), F.lit("not_json"))
+              .when(v.isNull() | ~single, F.lit("not_json"))
               .when(~kind.startswith("OBJECT"), F.lit("not_object"))
-              .when(~single, F.lit("not_json"))
               .when(_absent(index) | _absent(text) | _absent(tags), F.lit("missing_field"))
               .when((_kind(index) != "STRING") | (_kind(text) != "STRING") | ~tags_ok
                     | (index_str == F.lit("")), F.lit("wrong_type")))
