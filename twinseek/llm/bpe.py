@@ -15,7 +15,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ ROLLING = 24
 CHUNK_BYTES = 1024
 
 # Rows of the sketch that tells which chunks occur again, and cells in each.
-ROWS, CELLS = 3, 1 << 24
+ROWS, CELLS = 3, 1 << 23
 
 BYTES, OTHER_BYTES = byte_values(b"", False, seed=9), byte_values(b"", False, seed=10)
 OTHER_BASE = np.uint64(0xD1342543DE82EF95)
@@ -57,9 +57,7 @@ class Encoder:
     """Ids of whole texts, equal to those of the tokenizers library."""
 
     def __init__(self, definition: str):
-        self.full = Tokenizer.from_str(definition)
-        self.full.no_truncation()
-        self.full.no_padding()
+        self.definition = definition
         spec = json.loads(definition)
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
@@ -71,6 +69,14 @@ class Encoder:
         self.lengths = np.zeros(max(tokens) + 1, np.int64)
         self.lengths[list(tokens)] = list(tokens.values())
 
+    @cached_property
+    def full(self) -> Tokenizer:
+        """The tokenizers library's own encoder, built when first needed."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, text: str) -> np.ndarray:
         # Very long runs of white space would exhaust the fast library's regex.
         if UNUSUAL.search(text) or (len(text) > 100_000 and re.search(r"\s{10000}", text)):
@@ -246,10 +252,11 @@ def encode_texts(docs: DataFrame, definition: str, mean: int = CHUNK_BYTES) -> D
 
     def stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(sent.value)
-        for batch in batches:
+        for part in (b.slice(first, last - first) for b in batches for first, last in slices(b.column("text"))):
             ids = []
-            for text, parts in zip(batch.column("text").to_pylist(), batch.column("parts").to_pylist()):
-                known = {(p["a"], p["b"]): np.frombuffer(p["ids"], np.uint32) for p in parts}
+            for text, shared in zip(*(part.column(c) for c in ("text", "parts"))):
+                text = text.as_py()
+                known = {(p["a"].as_py(), p["b"].as_py()): np.frombuffer(p["ids"].as_buffer(), np.uint32) for p in shared}
                 _, begin, end, a, b = chunks(pa.array([text]), mean)
                 pieces: list[tuple[int, int, np.ndarray | None]] = []
                 for s, e, *key in zip(*(x.tolist() for x in (begin, end, a.view(np.int64), b.view(np.int64)))):
@@ -259,7 +266,7 @@ def encode_texts(docs: DataFrame, definition: str, mean: int = CHUNK_BYTES) -> D
                     else:
                         pieces.append((s, e, code))
                 ids.append(joined_ids(text.encode(), pieces, enc))
-            yield result(batch.column("doc_id"), ids, enc)
+            yield result(part.column("doc_id"), ids, enc)
 
     codes = (source.select("text").mapInArrow(shared_chunks, "a long, b long, text string")
              .dropDuplicates(["a", "b"]).mapInArrow(encoded, "a long, b long, ids binary"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 # Bytes hashed at a time: texts are taken together up to this size, and a
 # longer text is taken alone and whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
 
 
 def byte_values(separators: bytes, fold_case: bool, seed: int = 7) -> np.ndarray:
@@ -51,17 +50,19 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    """base^0 to base^(n-1); kept for the sizes that batches usually have."""
-    size = 1 << max(16, int(n - 1).bit_length()) if n > 1 else 1 << 16
-    return _powers(int(base), size)[:n]
+    """base^0 to base^(n-1); kept up to the sizes that batches usually have."""
+    known = _POWERS.get(int(base), np.empty(0, np.uint64))
+    if len(known) < n:
+        known = np.full(n if n > 2 * SLICE_BYTES else max(n, SLICE_BYTES + (1 << 17)), base, np.uint64)
+        known[0] = 1
+        np.multiply.accumulate(known, out=known)
+        if n <= 2 * SLICE_BYTES:
+            _POWERS[int(base)] = known
+    return known[:n]
 
 
 @dataclass
