@@ -22,8 +22,8 @@ WINDOW = 13
 RAREST = 3
 SLACK = 2
 
-# Most benchmark terms, windows or candidate places sent to every task; with
-# more, the same joins shuffle.
+# Most benchmark terms, windows or document ids sent to every task; with more,
+# the same joins shuffle.
 MAX_SENT_ROWS = 1_000_000
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -98,7 +98,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, sla
     # The next rarest terms of each window have to stand near their places.
     others = terms_of(f"slice(t, 2, {RAREST - 1})")
     wanted = starts.join(others, "window").select("window", "doc_id", "start", "term", "offset")
-    beside = (index.join(broadcast_if_small(wanted, MAX_SENT_ROWS), ["doc_id", "term"])
+    rare = index.join(broadcast_if_small(others.select("term").distinct(), MAX_SENT_ROWS), "term", "left_semi")
+    beside = (rare.join(wanted, ["doc_id", "term"])
               .where(F.abs(F.col("place") - F.col("start") - F.col("offset")) <= slack)
               .groupBy("window", "doc_id", "start").agg(F.count_distinct("offset").alias("n_near")))
     lengths = ranked.select("window", "length")
@@ -110,8 +111,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, sla
     # A phrase has every term in its place.
     due = near.join(terms_of("t").drop("length"), "window").select(
         "window", "doc_id", "start", "term", (F.col("start") + F.col("offset")).alias("place"))
-    phrases = (index.join(broadcast_if_small(due, MAX_SENT_ROWS), ["doc_id", "term", "place"])
-               .groupBy("window", "doc_id", "start").agg(F.count(F.lit(1)).alias("n_exact")))
+    held = index.join(broadcast_if_small(near.select("doc_id").distinct(), MAX_SENT_ROWS), "doc_id", "left_semi")
+    phrases = (held.join(due, ["doc_id", "term", "place"])
+               .groupBy("window", "doc_id", "start").agg(F.count_distinct("place").alias("n_exact")))
     matches = near.join(phrases, ["window", "doc_id", "start"], "left").select(
         "window", "doc_id", "start", "length", (F.coalesce("n_exact", F.lit(0)) == F.col("length")).alias("exact"))
     return matches.join(windows.select("window", "item_id"), "window").select(
