@@ -83,8 +83,9 @@ def scan_versions(versions: DataFrame, ledger: str, rules: list[tuple[str, str,
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     blob = F.unhex(F.sha2(text, 256))
-    unseen = (versions.select(blob.alias("blob"), text.alias("text"))
-              .join(scanned.select("blob"), "blob", "left_anti").dropDuplicates(["blob"]))
+    # Both steps are dealt out by content, so texts move once.
+    unseen = (versions.select(blob.alias("blob"), text.alias("text")).dropDuplicates(["blob"])
+              .join(scanned.select("blob"), "blob", "left_anti"))
     (unseen.select("blob", F.lit(version).alias("rules"), secret_spans(F.col("text"), rules).alias("spans"))
      .write.mode("append").parquet(ledger))
 
