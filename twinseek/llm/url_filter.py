@@ -81,7 +81,8 @@ def split_parts(words: Words, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
         rows = np.flatnonzero(short >= end)
         for size in range(1, min(end, LONGEST_WORD) + 1):
             at = start[rows] + end - size
-            n = counts[word_cells(mixed((sums[at + size] - sums[at]) * inverse[at]))]
+            # That a part itself occurs here doesn't make it one word.
+            n = counts[word_cells(mixed((sums[at + size] - sums[at]) * inverse[at]))] - (short[rows] == size)
             # An unseen word is ten times less likely with every letter.
             own = total - np.where(n > 0, np.log(np.maximum(n, 1)), -size * np.log(10.0))
             better = cost[rows, end - size] + own < cost[rows, end]
