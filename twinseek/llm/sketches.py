@@ -22,11 +22,10 @@ def summed_cells(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterator[
     cells, block by block; each block is summed as its parts stream past, so
     memory depends on ``n_cells`` alone. The driver gets the summed array,
     whose size ``n_cells`` fixes too. With a ``cap`` of at most 255 counts
-    stop there and take a byte each, else they are 64-bit integers when
-    summed.
+    stop there and take a byte each, else the sums come as 32-bit floats.
     """
     kind = np.uint8 if cap else np.uint32
-    total = np.uint8 if cap else np.int64
+    total = np.uint8 if cap else np.float32
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(n_cells, kind)
