@@ -32,6 +32,7 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("link_id", "bigint"), ("post_id", "bigint"), ("related_post_id", "bigint"),
         ("link_type", "string"), ("created_at", "timestamp"),
     ],
+    "served_vectors": [("vector_id", "bigint"), ("question_id", "bigint"), ("written_at", "timestamp")],
 }
 
 
