@@ -3,10 +3,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from twinseek.operators.scoring import candidate_pairs, score_pairs
+from twinseek.operators.scoring import candidate_pairs, cosine_scores, request_slices, score_pairs
 from twinseek.operators.topk import top_k
 from twinseek.plans.index import build_index, load_index
-from twinseek.plans.search import search
+from twinseek.plans.search import answer, rank_matches, search, vectorize_requests
 
 CORPUS = [
     (1, "Dedupe a list", "remove duplicates from list", "python|list"),
@@ -100,3 +100,20 @@ def test_top_k_is_exact(spark):
                                    "job string, id bigint, score double").repartition(5)
     got = [(r.rank, r.id) for r in top_k(scores, k=2).orderBy("rank").collect()]
     assert got == [(0, 0), (1, 4)]
+
+
+def test_slices_hold_every_request_once(spark, index):
+    words = ["remove", "duplicates", "sort", "list", "join", "tables", "rows"]
+    reqs = spark.createDataFrame([(f"job{i}", f"{words[i % 7]} {words[i % 5]} from", ["python", "sql"][:1 + i % 2])
+                                  for i in range(60)], "job string, text string, tags array<string>")
+    rv = vectorize_requests(reqs, index).persist()
+    whole = _ranked(answer(rv, index))
+    # Slices of a few requests each, and requests that are too large for any.
+    for max_bytes, fits in ((12_000, True), (100, False)):
+        slices = request_slices(rv, max_bytes=max_bytes)
+        assert {f for _, f in slices} == {fits}
+        assert sorted(r.job for part, _ in slices for r in part.collect()) == sorted(f"job{i}" for i in range(60))
+        parts = [_ranked(rank_matches(cosine_scores(part, index.vectors, small=f), index, small=f)) for part, f in slices]
+        assert {job: rows for part in parts for job, rows in part.items()} == whole
+    assert len(request_slices(rv, max_bytes=12_000)) > 1 and len(request_slices(rv)) == 1
+    rv.unpersist()

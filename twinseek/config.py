@@ -28,3 +28,7 @@ WHITESPACE = " \t\n\u000b\f\r"
 # Largest number of rows a per-batch request table may have to be broadcast
 # to every task; larger batches use a shuffle join instead.
 MAX_BROADCAST_ROWS = 200_000
+
+# Estimated memory that the request side of a search may take in every task.
+# Larger batches are answered in slices of at most this size.
+MAX_BROADCAST_BYTES = 64 << 20

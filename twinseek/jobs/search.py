@@ -32,7 +32,7 @@ def tag_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """(job, tag) for request tags no stored question carries."""
-    return tag_ops.unknown_tags(requests(spark, data_dir),
+    return tag_ops.unknown_tags(persisted(requests(spark, data_dir)),
                                 tag_ops.tag_index(_tagged(spark, data_dir)))
 
 

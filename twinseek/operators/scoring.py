@@ -1,7 +1,7 @@
 """Candidate pairs by tag and their cosine scores.
 
-Requests of one batch are small and are broadcast after a size check; the
-stored vectors are streamed once. Each stored question is exploded by tag
+Requests are broadcast in slices of a checked size; the stored vectors are
+streamed once per slice. Each stored question is exploded by tag
 and matched to the requests carrying that tag; a pair sharing several tags
 is kept only for its first shared tag, so no deduplicating shuffle is needed.
 The pair's stored postings are then matched to the request's postings with a
@@ -11,12 +11,20 @@ aggregation, so one row per pair reaches the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinseek.config import MAX_BROADCAST_ROWS
+from twinseek.config import DEFAULT_K, MAX_BROADCAST_BYTES
 from twinseek.session import broadcast_if_small
 
+# Estimated size of a broadcast row of numbers with its place in the hash table.
+ROW_BYTES = 96
+
+# Most slices that a batch of requests is answered in.
+MAX_SLICES = 32
+
 
 def _tag_match(mode: str) -> tuple[Column, Column]:
     """(request tag expression, pair condition) for a tag mode."""
@@ -77,14 +85,35 @@ def score_pairs(pairs: DataFrame, request_vectors: DataFrame,
                     F.try_divide(F.col("dot"), F.col("q_norm") * F.col("d_norm")).alias("score")))
 
 
-def request_side_is_small(request_vectors: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether a batch's request tags and postings may be broadcast: one
-    aggregation measures the batch (requests, tag rows, posting rows)."""
-    sizes = request_vectors.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.size("tags")), F.lit(0)).alias("tag_rows"),
-        F.coalesce(F.sum(F.size("indices")), F.lit(0)).alias("posting_rows")).first()
-    return max(sizes["rows"], sizes["tag_rows"], sizes["posting_rows"]) <= max_rows
+def request_slices(request_vectors: DataFrame, k: int = DEFAULT_K,
+                   max_bytes: int = MAX_BROADCAST_BYTES) -> list[tuple[DataFrame, bool]]:
+    """Split a batch into slices whose tags, postings and ``k`` ranked rows per
+    request fit into a broadcast.
+
+    Returns (slice, fits) pairs that together hold every request once. Requests
+    are dealt to 4,096 parts by hash, one aggregation measures the parts, and
+    neighbouring parts are joined up to ``max_bytes``. A part that is larger by
+    itself doesn't fit and is to be joined by a shuffle; so is the whole batch
+    when it takes more than MAX_SLICES slices, each of which rereads the vectors.
+    """
+    part = F.pmod(F.xxhash64("job"), F.lit(4096))
+    name = F.octet_length(F.col("job").cast("string")) + ROW_BYTES
+    tag_row = name + F.octet_length(F.array_join("tags", " ")) + 16 * F.size("tags")
+    size = name * (k + F.size("indices")) + F.when(F.size("tags") > 0, F.size("tags") * tag_row).otherwise(0)
+    # At most 4,096 rows, whatever the batch.
+    sizes = (request_vectors.select(part.alias("part"), size.cast("long").alias("size"))
+             .groupBy("part").agg(F.sum("size").alias("size")).orderBy("part").collect())
+    ends, taken = [], []
+    for row in sizes:
+        if taken and taken[-1] + row["size"] <= max_bytes:
+            ends[-1], taken[-1] = row["part"], taken[-1] + row["size"]
+        else:
+            ends.append(row["part"])
+            taken.append(row["size"])
+    if len(ends) <= 1 or len(ends) > MAX_SLICES:
+        return [(request_vectors, len(ends) <= 1 and sum(taken) <= max_bytes)]
+    return [(request_vectors.where((part > begin) & (part <= end)), size <= max_bytes)
+            for begin, end, size in zip([-1, *ends], ends, taken)]
 
 
 def cosine_scores(request_vectors: DataFrame, vectors: DataFrame, mode: str = "any",
@@ -92,10 +121,12 @@ def cosine_scores(request_vectors: DataFrame, vectors: DataFrame, mode: str = "a
     """Cosine of each request with each of its tag candidates.
 
     ``request_vectors`` should be persisted; it is measured once and read by
-    both broadcast joins.
+    both broadcast joins. ``small`` tells whether it may be broadcast; when
+    None the batch is measured here and scored slice by slice.
     """
     if small is None:
-        small = request_side_is_small(request_vectors)
+        return reduce(DataFrame.unionAll, [cosine_scores(part, vectors, mode, small=fits)
+                                           for part, fits in request_slices(request_vectors)])
     live = vectors.where(F.col("norm") > 0)
     pairs = candidate_pairs(request_vectors.where(F.col("norm") > 0), live, mode,
                             doc_cols=("indices", "values", "norm"), small=small)

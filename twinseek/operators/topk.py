@@ -36,6 +36,6 @@ def attach_titles(ranked: DataFrame, vectors: DataFrame, item: str = "id",
     are known to be few or pass a size check, while the stored table is
     streamed, column-pruned to id and title.
     """
-    small = broadcast_if_small(ranked, small=small)
+    few = broadcast_if_small(ranked, small=small)
     titles = vectors.select(F.col("id").alias(item), "title")
-    return small.join(titles, item)
+    return few.join(titles, item)

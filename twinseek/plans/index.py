@@ -38,6 +38,7 @@ class Index:
     num_features: int = NUM_FEATURES
     drop_empty: bool = False
     deleted: DataFrame | None = None
+    stored_tags: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -59,7 +60,10 @@ class Index:
         return postings_of(self.vectors)
 
     def tag_index(self) -> DataFrame:
-        """(tag, id), one row per distinct pair; tag lists hold no repeats."""
+        """(tag, id), one row per distinct pair; tag lists hold no repeats. A
+        loaded index has it as a table of its own."""
+        if self.stored_tags is not None:
+            return self.stored_tags
         return self.vectors.select(F.explode("tags").alias("tag"), "id")
 
     def deleted_questions(self) -> DataFrame:
@@ -129,4 +133,5 @@ def load_index(spark: SparkSession, path: str) -> Index:
     return Index(counts=counts, idf=idf, vectors=vectors,
                  num_docs=int(row["num_docs"]), num_features=int(row["num_features"]),
                  drop_empty=bool(row["drop_empty"]),
-                 deleted=spark.read.parquet(os.path.join(path, "deleted")))
+                 deleted=spark.read.parquet(os.path.join(path, "deleted")),
+                 stored_tags=spark.read.parquet(os.path.join(path, "tag_index")))

@@ -7,6 +7,8 @@ over requests on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from twinseek.config import DEFAULT_K, DEFAULT_SITE
 from twinseek.functions.format import result_link
 from twinseek.functions.text import split_query_tags
 from twinseek.operators.features import text_counts, unseen_idf, weigh
-from twinseek.operators.scoring import cosine_scores, request_side_is_small
+from twinseek.operators.scoring import cosine_scores, request_slices
 from twinseek.operators.topk import attach_titles, top_k
 from twinseek.plans.index import Index
 from twinseek.session import persisted
@@ -51,12 +53,18 @@ def rank_matches(scored: DataFrame, index: Index, k: int = DEFAULT_K,
                          result_link(F.col("id"), F.col("title"), site).alias("url"))
 
 
+def answer(request_vectors: DataFrame, index: Index, k: int = DEFAULT_K, mode: str = "any",
+           site: str = DEFAULT_SITE) -> DataFrame:
+    """As ``search``, for requests already in the index's feature space. They
+    should be persisted; the caller releases them."""
+    return reduce(DataFrame.unionAll, [
+        rank_matches(cosine_scores(part, index.vectors, mode, small=fits), index, k, site, small=fits)
+        for part, fits in request_slices(request_vectors, k)])
+
+
 def search(requests: DataFrame, index: Index, k: int = DEFAULT_K, mode: str = "any",
            site: str = DEFAULT_SITE) -> DataFrame:
     """(job, rank, id, score, title, url): the k stored questions most similar
     to each request among those sharing at least one of its tags (``any``) or
     carrying all of them (``all``). Only positive scores are kept."""
-    rv = persisted(vectorize_requests(requests, index))
-    small = request_side_is_small(rv)
-    return rank_matches(cosine_scores(rv, index.vectors, mode, small=small), index, k, site,
-                        small=small)
+    return answer(persisted(vectorize_requests(requests, index)), index, k, mode, site)
