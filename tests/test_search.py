@@ -3,6 +3,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from twinseek.jobs.search import similar_search
+from twinseek.jobs.storage import index_build
 from twinseek.operators.scoring import candidate_pairs, cosine_scores, request_slices, score_pairs
 from twinseek.operators.topk import top_k
 from twinseek.plans.index import build_index, load_index
@@ -117,3 +119,8 @@ def test_slices_hold_every_request_once(spark, index):
         assert {job: rows for part in parts for job, rows in part.items()} == whole
     assert len(request_slices(rv, max_bytes=12_000)) > 1 and len(request_slices(rv)) == 1
     rv.unpersist()
+
+
+def test_search_job_over_a_stored_index(spark, tiny, scratch):
+    index_build(spark, tiny, scratch)
+    assert _ranked(similar_search(spark, tiny, scratch)) == _ranked(similar_search(spark, tiny))

@@ -115,15 +115,16 @@ def result_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.select("id", link_expr(F.col("id"), F.col("title")).alias("url"))
 
 
-def similar_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_search(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """(job, rank, id, score, title, url): for each request, the five most
-    similar stored questions sharing at least one of its tags."""
-    return search(requests(spark, data_dir), corpus_index(spark, data_dir))
+    similar stored questions sharing at least one of its tags. Searches the
+    index stored at ``index_dir``, if given."""
+    return search(requests(spark, data_dir), corpus_index(spark, data_dir, index_dir))
 
 
-def similar_search_all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_search_all_tags(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """As similar_search, with candidates carrying every request tag."""
-    return search(requests(spark, data_dir), corpus_index(spark, data_dir), mode="all")
+    return search(requests(spark, data_dir), corpus_index(spark, data_dir, index_dir), mode="all")
 
 
 def quantized_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,14 +152,15 @@ def result_write(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def new_question_duplicates(spark: SparkSession, data_dir: str,
-                            threshold: float = DUPLICATE_THRESHOLD) -> DataFrame:
+                            threshold: float = DUPLICATE_THRESHOLD,
+                            index_dir: str | None = None) -> DataFrame:
     """(question_id, match_id, score): new questions of the change feed whose
     best tag-sharing stored match reaches the threshold."""
     q = questions(spark, data_dir)
     fresh = new_questions(latest_changes(changes(spark, data_dir)), q.select("id"))
     reqs = fresh.select(F.col("question_id").alias("job"),
                         F.coalesce("body", F.lit("")).alias("text"), "tags")
-    idx = corpus_index(spark, data_dir)
+    idx = corpus_index(spark, data_dir, index_dir)
     rv = persisted(vectorize_requests(reqs, idx))
     best = top_k(cosine_scores(rv, idx.vectors, "any"), k=1)
     return (best.where(F.round("score", SCORE_DECIMALS) >= threshold)

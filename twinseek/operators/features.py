@@ -110,15 +110,16 @@ def postings_of(vectors: DataFrame, key: str = "id", carry: tuple[str, ...] = ("
         F.col("values").alias("weight"))), "norm")
 
 
-def dense_idf(idf: DataFrame, num_features: int = NUM_FEATURES) -> np.ndarray:
-    """The IDF table as a dense array indexed by bucket (0 for absent ones).
+def dense_table(idf: DataFrame, column: str = "idf", num_features: int = NUM_FEATURES) -> np.ndarray:
+    """A column of the IDF table as a dense array indexed by bucket (0 for
+    absent ones).
 
     Its size is fixed by ``num_features`` (8 MB for 2^20 buckets), not by
     the corpus, so it may be collected and broadcast like a fitted model.
     """
-    pdf = idf.select("bucket", "idf").toPandas()
+    pdf = idf.select("bucket", column).toPandas()
     table = np.zeros(num_features)
-    table[pdf["bucket"].to_numpy(dtype=np.int64)] = pdf["idf"].to_numpy(dtype=np.float64)
+    table[pdf["bucket"].to_numpy(dtype=np.int64)] = pdf[column].to_numpy(dtype=np.float64)
     return table
 
 
@@ -132,7 +133,7 @@ def weigh_in_place(counts: DataFrame, idf: DataFrame,
     join and regroup by id, no posting ever crosses the network.
     """
     spark = counts.sparkSession
-    table = spark.sparkContext.broadcast(dense_idf(idf, num_features))
+    table = spark.sparkContext.broadcast(dense_table(idf, num_features=num_features))
     cols = counts.select("id", "title", "tags", "indices", "tfs")
     schema = StructType(list(cols.schema.fields) + [
         StructField("values", ArrayType(DoubleType())), StructField("norm", DoubleType())])

@@ -97,7 +97,7 @@ def request_slices(request_vectors: DataFrame, k: int = DEFAULT_K,
     when it takes more than MAX_SLICES slices, each of which rereads the vectors.
     """
     part = F.pmod(F.xxhash64("job"), F.lit(4096))
-    name = F.octet_length(F.col("job").cast("string")) + ROW_BYTES
+    name = F.coalesce(F.octet_length(F.col("job").cast("string")), F.lit(0)) + ROW_BYTES
     tag_row = name + F.octet_length(F.array_join("tags", " ")) + 16 * F.size("tags")
     size = name * (k + F.size("indices")) + F.when(F.size("tags") > 0, F.size("tags") * tag_row).otherwise(0)
     # At most 4,096 rows, whatever the batch.
@@ -112,8 +112,8 @@ def request_slices(request_vectors: DataFrame, k: int = DEFAULT_K,
             taken.append(row["size"])
     if len(ends) <= 1 or len(ends) > MAX_SLICES:
         return [(request_vectors, len(ends) <= 1 and sum(taken) <= max_bytes)]
-    return [(request_vectors.where((part > begin) & (part <= end)), size <= max_bytes)
-            for begin, end, size in zip([-1, *ends], ends, taken)]
+    return [(request_vectors.where((part > begin) & (part <= end)), total <= max_bytes)
+            for begin, end, total in zip([-1, *ends], ends, taken)]
 
 
 def cosine_scores(request_vectors: DataFrame, vectors: DataFrame, mode: str = "any",
