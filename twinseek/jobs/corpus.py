@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinseek.jobs.common import corpus_index, questions
-from twinseek.functions.text import clean_text as clean_expr, split_corpus_tags
+from twinseek.functions.text import clean_text as clean_expr, split_corpus_tags, tokenize as tokenize_expr
 from twinseek.operators import diagnostics, features
 from twinseek.operators.tags import question_tags, tag_index, tag_frequency as tag_counts
 from twinseek.sources.questions import distinct_questions, question_project as project
@@ -102,5 +102,6 @@ def tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(bucket, terms, df): buckets where different words mix."""
     idx = corpus_index(spark, data_dir)
-    toks = features.question_tokens(questions(spark, data_dir))
+    # Words are made distinct later, so repeated rows may stay.
+    toks = questions(spark, data_dir).select(tokenize_expr(clean_expr("body")).alias("tokens"))
     return diagnostics.bucket_collisions(toks, idx.idf, idx.num_features)

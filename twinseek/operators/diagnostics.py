@@ -19,12 +19,14 @@ def corpus_validate(raw: DataFrame) -> DataFrame:
     """(check, rows), one row per check, zeros included.
 
     repeated_row counts rows beyond the first of each group of identical
-    rows; the other checks count distinct ids.
+    rows; the other checks count distinct ids. Texts are reduced to digests
+    and flags before rows are compared, so none is shuffled.
     """
-    repeats = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    digests = [F.unhex(F.sha2(name, 256)).alias(name) if kind == "string" else F.col(name)
+               for name, kind in raw.dtypes]
+    repeats = (raw.select(*digests).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
                .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("rows"))
                .select(F.lit("repeated_row").alias("check"), "rows"))
-    q = distinct_questions(raw.select("id", "title", "body", "tags"))
     pieces = F.split(F.col("tags"), "\\|", -1)
     trimmed = F.transform(pieces, strip_ws)
     names = F.filter(trimmed, lambda t: t != F.lit(""))
@@ -41,8 +43,8 @@ def corpus_validate(raw: DataFrame) -> DataFrame:
         "repeated_tag": F.coalesce(F.size(names) != F.size(F.array_distinct(names)), F.lit(False)),
         "no_tokens": F.size(tokenize(clean_text("body"))) == 0,
     }
-    counts = q.agg(*[F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(name)
-                     for name, cond in flags.items()])
+    q = distinct_questions(raw.select("id", *[cond.alias(name) for name, cond in flags.items()]))
+    counts = q.agg(*[F.count_if(F.col(name)).alias(name) for name in flags])
     stacked = counts.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("check"), F.col(name).alias("rows")) for name in flags
     ])).alias("c")).select("c.check", F.coalesce("c.rows", F.lit(0)).cast("bigint").alias("rows"))

@@ -18,12 +18,11 @@ def exact_duplicates(raw: DataFrame) -> DataFrame:
     ids; a body copied a million times is split across tasks by adaptive
     skew-join handling instead of landing in one window partition.
     """
-    q = distinct_questions(raw.select("id", "body"))
     cleaned = clean_text("body")
-    keyed = (q.where(F.col("body").isNotNull()
-                     & ~F.regexp_like(F.col("body"), F.lit("^" + WS_CLASS + "*\\z")))
-             .select("id", F.sha2(cleaned, 256).alias("digest"),
-                     F.length(cleaned).alias("len")))
+    keyed = distinct_questions(
+        raw.where(F.col("body").isNotNull()
+                  & ~F.regexp_like(F.col("body"), F.lit("^" + WS_CLASS + "*\\z")))
+        .select("id", F.unhex(F.sha2(cleaned, 256)).alias("digest"), F.length(cleaned).alias("len")))
     groups = (keyed.groupBy("digest", "len")
               .agg(F.min("id").alias("body_group"), F.count(F.lit(1)).alias("copies"))
               .where(F.col("copies") > 1))
