@@ -78,6 +78,18 @@ def test_reloaded_index_answers_the_same(spark, index, scratch):
     assert spark.read.parquet(scratch + "/vectors").count() == 7
 
 
+def test_empty_tokens_can_be_left_out(spark, scratch):
+    texts = [(1, "a", "sort  the   list", "python"), (2, "b", "join tables", "python")]
+    questions = spark.createDataFrame(texts, "id bigint, title string, body string, tags string")
+    assert {r.id: len(r.indices) for r in build_index(questions).vectors.collect()} == {1: 4, 2: 2}
+    build_index(questions, drop_empty=True).write(scratch)
+    stored = load_index(spark, scratch)
+    assert {r.id: len(r.indices) for r in stored.vectors.collect()} == {1: 3, 2: 2}
+    # Requests follow the stored setting, so the spacing makes no difference.
+    reqs = spark.createDataFrame([("a", "sort the  list", ["python"])], "job string, text string, tags array<string>")
+    assert _ranked(search(reqs, stored)) == {"a": [(1, 1.0)]}
+
+
 def test_cosine_of_sparse_pair(spark):
     left = (list(range(0, 40)), [float(i) for i in range(0, 40)])
     right = (list(range(5, 70)), [float(i) for i in range(5, 70)])

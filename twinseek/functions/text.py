@@ -27,14 +27,17 @@ def clean_text(text: Column | str) -> Column:
     return F.replace(spaced, F.lit("<"), F.lit(" <"))
 
 
-def tokenize(cleaned: Column | str) -> Column:
+def tokenize(cleaned: Column | str, drop_empty: bool = False) -> Column:
     """Split at every single whitespace character, dropping trailing empty
-    tokens. Null, empty and blank text give an empty array."""
+    tokens, or all empty ones with ``drop_empty``. Null, empty and blank text
+    give an empty array."""
     c = _col(cleaned)
     trimmed = F.regexp_replace(c, WS_CLASS + "+\\z", "")
     empty = F.array().cast("array<string>")
-    return F.when(c.isNull() | (trimmed == F.lit("")), empty).otherwise(
-        F.split(trimmed, WS_CLASS, -1))
+    tokens = F.split(trimmed, WS_CLASS, -1)
+    if drop_empty:
+        tokens = F.filter(tokens, lambda t: t != F.lit(""))
+    return F.when(c.isNull() | (trimmed == F.lit("")), empty).otherwise(tokens)
 
 
 def strip_ws(piece: Column) -> Column:

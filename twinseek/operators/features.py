@@ -28,7 +28,8 @@ def question_tokens(raw: DataFrame) -> DataFrame:
             .withColumn("n_tokens", F.size("tokens")))
 
 
-def document_counts(raw: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+def document_counts(raw: DataFrame, num_features: int = NUM_FEATURES,
+                    drop_empty: bool = False) -> DataFrame:
     """(id, title, tags, indices, tfs): per question, the ascending buckets of
     its body tokens and their raw counts.
 
@@ -37,16 +38,17 @@ def document_counts(raw: DataFrame, num_features: int = NUM_FEATURES) -> DataFra
     result is hash-partitioned by id.
     """
     docs = raw.select("id", "title", split_corpus_tags("tags").alias("tags"),
-                      tokenize(clean_text("body")).alias("tokens"))
+                      tokenize(clean_text("body"), drop_empty).alias("tokens"))
     counted = with_term_counts(docs, "tokens", num_features=num_features).drop("tokens")
     return distinct_questions(counted)
 
 
 def text_counts(df: DataFrame, key: str, text: str = "text",
-                num_features: int = NUM_FEATURES, carry: tuple[str, ...] = ()) -> DataFrame:
+                num_features: int = NUM_FEATURES, carry: tuple[str, ...] = (),
+                drop_empty: bool = False) -> DataFrame:
     """(key, *carry, indices, tfs) for free text, cleaned and split as
     bodies are."""
-    toks = df.select(key, *carry, tokenize(clean_text(text)).alias("tokens"))
+    toks = df.select(key, *carry, tokenize(clean_text(text), drop_empty).alias("tokens"))
     return with_term_counts(toks, "tokens", num_features=num_features).drop("tokens")
 
 

@@ -98,7 +98,8 @@ def write_tag_index(tag_index: DataFrame, path: str) -> None:
      .write.mode("overwrite").parquet(path))
 
 
-def index_from_counts(counts: DataFrame, num_features: int = NUM_FEATURES) -> Index:
+def index_from_counts(counts: DataFrame, num_features: int = NUM_FEATURES,
+                      drop_empty: bool = False) -> Index:
     """Fit IDF over ``counts`` (id, title, tags, indices, tfs) and weigh it.
 
     ``counts`` should already be materialized; N counts every id, including
@@ -108,14 +109,19 @@ def index_from_counts(counts: DataFrame, num_features: int = NUM_FEATURES) -> In
     idf = materialize(fit_idf(counts, num_docs))
     vectors = materialize(weigh_in_place(counts, idf, num_features))
     return Index(counts=counts, idf=idf, vectors=vectors, num_docs=num_docs,
-                 num_features=num_features)
+                 num_features=num_features, drop_empty=drop_empty)
 
 
-def build_index(questions: DataFrame, num_features: int = NUM_FEATURES) -> Index:
-    """Build the index from the raw export (id, title, body, tags, ...)."""
+def build_index(questions: DataFrame, num_features: int = NUM_FEATURES,
+                drop_empty: bool = False) -> Index:
+    """Build the index from the raw export (id, title, body, tags, ...).
+
+    Runs of white space leave empty tokens, which count as a term unless
+    ``drop_empty``. Requests and changes are later split in the same way.
+    """
     counts = materialize(document_counts(
-        questions.select("id", "title", "body", "tags"), num_features))
-    return index_from_counts(counts, num_features)
+        questions.select("id", "title", "body", "tags"), num_features, drop_empty))
+    return index_from_counts(counts, num_features, drop_empty)
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

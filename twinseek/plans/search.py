@@ -39,7 +39,8 @@ def vectorize_requests(requests: DataFrame, index: Index) -> DataFrame:
     Requests without tokens keep a row with empty arrays and norm 0.
     """
     counts = text_counts(requests.select("job", "text", "tags"), "job",
-                         num_features=index.num_features, carry=("tags",))
+                         num_features=index.num_features, carry=("tags",),
+                         drop_empty=index.drop_empty)
     return weigh(counts, index.idf, "job", carry=("tags",),
                  unseen=unseen_idf(index.num_docs))
 
