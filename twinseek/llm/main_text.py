@@ -6,7 +6,8 @@ the article; menus, lists of links and notices have short text and little
 punctuation. Ratios are smoothed over neighbouring blocks, both are fused
 into one score, and paths above a share of the best select the element that
 holds the article. All of that element is kept but for parts whose tag, role,
-class or id says that they are something else.
+class or id says that they are something else. Such a mark doesn't count on an
+element around the article.
 """
 
 from __future__ import annotations
@@ -51,6 +52,14 @@ BESIDE_NAMES = frozenset(
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 
+Block = tuple[tuple[tuple[str, int], ...], str, int]
+
+
+def _hidden(attributes: str) -> bool:
+    return any(name.lower() == "hidden" or (name.lower() == "style" and re.search(r"display\s*:\s*none", value, re.I))
+               for name, value in ATTRIBUTE.findall(attributes))
+
+
 def _beside(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element's own marks say that it isn't part of the article."""
     if tag in BESIDE_TAGS or (tag == "header" and not in_article):
@@ -59,8 +68,6 @@ def _beside(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or (name == "style" and re.search(r"display\s*:\s*none", value, re.I)):
-            return True
         if name == "role" and value.lower() in BESIDE_ROLES:
             return True
         if name in ("class", "id") and tag not in ("body", "html", "article", "main"):
@@ -70,12 +77,38 @@ def _beside(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def blocks(html: str) -> list[tuple[tuple[tuple[str, int], ...], str, int]]:
+def _without_beside(found: list[Block], marked: set[int]) -> list[Block]:
+    """Blocks that aren't in a marked element. Marks of elements that hold most
+    of the page's text, or its only article, are void."""
+    sizes = [max(len(text) - linked, 0) for _, text, linked in found]
+    while True:
+        free, free_article = 0, False
+        held: dict[int, int] = defaultdict(int)
+        articles: dict[int, int] = defaultdict(int)
+        kept = []
+        for block, size in zip(found, sizes):
+            mark = max((n for _, n in block[0] if n in marked), default=0)
+            article = any(t in ("article", "main") and n >= mark for t, n in block[0])
+            if mark:
+                held[mark] += size
+                articles[mark] += size * article
+            else:
+                free += size
+                free_article |= article and size > 0
+                kept.append(block)
+        around = set() if free_article else {n for n in held if 2 * held[n] > sum(sizes) or articles[n] > free}
+        if not around:
+            return kept
+        marked = marked - around
+
+
+def blocks(html: str) -> list[Block]:
     """Blocks of text in page order: the elements that hold each (tag and a
-    number), its text, and how many characters of it stand in links. Blocks
-    beside the article are left out."""
-    out: list[tuple[tuple[tuple[str, int], ...], str, int]] = []
+    number), its text, and how many characters of it stand in links. Hidden
+    blocks and those beside the article are left out."""
+    out: list[Block] = []
     stack: list[tuple[str, int, bool]] = []
+    marked: set[int] = set()
     pieces: list[str] = []
     linked = number = links = at = 0
 
@@ -104,7 +137,7 @@ def blocks(html: str) -> list[tuple[tuple[tuple[str, int], ...], str, int]]:
             links = 0 if closing else 1
         elif tag == "br":
             pieces.append(" ")
-        if tag in INLINE and not (not closing and _beside(tag, m[4], True)) or tag in ("br", "img", "input"):
+        if tag in INLINE and not (not closing and (_hidden(m[4]) or _beside(tag, m[4], True))) or tag in ("br", "img", "input"):
             if not closing or not any(t == tag for t, _, _ in stack):
                 continue
         flush()
@@ -123,14 +156,16 @@ def blocks(html: str) -> list[tuple[tuple[tuple[str, int], ...], str, int]]:
                 break
         number += 1
         in_article = any(t in ("article", "main") for t, _, _ in stack)
-        stack.append((tag, number, bool(stack and stack[-1][2]) or _beside(tag, m[4], in_article)))
+        stack.append((tag, number, bool(stack and stack[-1][2]) or _hidden(m[4])))
+        if _beside(tag, m[4], in_article):
+            marked.add(number)
     if at < len(html):
         add(html[at:])
     flush()
-    return out
+    return _without_beside(out, marked)
 
 
-def path_scores(found: list[tuple[tuple[tuple[str, int], ...], str, int]]) -> dict[tuple[str, ...], float]:
+def path_scores(found: list[Block]) -> dict[tuple[str, ...], float]:
     """Text and punctuation per element of each tag path, smoothed and fused."""
     sums: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
     paths = [tuple(t for t, _ in holders) for holders, _, _ in found]
