@@ -7,7 +7,8 @@ punctuation. Ratios are smoothed over neighbouring blocks, both are fused
 into one score, and paths above a share of the best select the element that
 holds the article. All of that element is kept but for parts whose tag, role,
 class or id says that they are something else. Such a mark doesn't count on an
-element around the article.
+element around the article. Where no article or main element sets a border,
+text outside the selected element stays too, unless it is mostly links.
 """
 
 from __future__ import annotations
@@ -190,30 +191,21 @@ def main_text(html: str | None) -> str:
         return ""
     scores = path_scores(found)
     least = THRESHOLD * max(scores.values())
-    # Text by element, for the elements of the paths that count as content.
-    held: dict[tuple[str, int], int] = defaultdict(int)
-    total = 0
-    for holders, text, linked in found:
-        if scores[tuple(t for t, _ in holders)] >= least:
-            total += len(text) - linked
-            for h in holders:
-                held[h] += len(text) - linked
-    # The innermost element with nearly all of that text, or the article or
-    # main element around it.
-    region: tuple[str, int] | None = None
-    for holders, _, _ in found:
-        for h in holders:
-            if held[h] >= 0.8 * total and (region is None or h[1] > region[1]) and h[0] not in ("p", "li", "td", "h1"):
-                region = h
-    if region:
-        around = next(holders for holders, _, _ in found if region in holders)
-        outer = [h for h in around[:around.index(region) + 1] if h[0] in ("article", "main")]
-        region = outer[-1] if outer else region
+    content = [(holders, max(len(text) - linked, 0)) for holders, text, linked in found
+               if scores[tuple(t for t, _ in holders)] >= least]
+    # Outermost article and main elements that hold most of the content, or
+    # else the innermost element around all of it.
+    outer = [next((h for h in holders if h[0] in ("article", "main")), None) for holders, _ in content]
+    bordered = 2 * sum(size for h, (_, size) in zip(outer, content) if h) > sum(size for _, size in content)
+    if bordered:
+        regions = {h for h in outer if h}
+    else:
+        regions = set([h for h in content[0][0] if all(h in holders for holders, _ in content)][-1:])
     kept = []
     for holders, text, linked in found:
-        if region is None or region in holders:
-            if any(t == "header" for t, _ in holders) and not re.fullmatch("h[1-6]", holders[-1][0]):
-                continue
+        if any(t == "header" for t, _ in holders) and not re.fullmatch("h[1-6]", holders[-1][0]):
+            continue
+        if regions.intersection(holders) or (not bordered and 2 * linked <= len(text)):
             kept.append(text)
     return "\n".join(kept)
 
