@@ -2,9 +2,9 @@
 
 Where no rule fits, a multinomial naive Bayes model decides. Host names run
 words together, so each part of a host is first split into the words that
-make it likeliest under a unigram model, by the Viterbi method. Words are
-counted over all URLs in arrays of fixed size, which all tasks share. Hosts
-with a telling word serve as examples of unwanted ones; the model learns from
+make it likeliest under a unigram model, by the Viterbi method. Each word
+counts once for a host, however many pages that has, in arrays of fixed size,
+which all tasks share. Hosts with a telling word serve as examples of unwanted ones; the model learns from
 them what other words go with those.
 """
 
@@ -33,6 +33,7 @@ CELLS = 1 << 20
 # longer parts stay whole.
 LONGEST_WORD, LONGEST_PART = 20, 63
 
+_HELD = pa.schema([("host", pa.int64()), ("cell", pa.int64())])
 _RESULT = pa.schema([("page_id", pa.int64()), ("host", pa.string()), ("path", pa.string()),
                      ("host_words", pa.string()), ("block_score", pa.float64())])
 
@@ -61,13 +62,35 @@ def word_cells(hashes: np.ndarray) -> np.ndarray:
     return (mixed(hashes, 61) & np.uint64(CELLS - 1)).astype(np.int64)
 
 
+def _held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cells of the words that each host has in its name and its paths. Those
+    that show a word to stand alone, in a path or as a top-level name, come
+    once more, with CELLS added. Paths that repeat a part of their own host's
+    name say nothing about it."""
+    for batch in batches:
+        for begin, end in slices(batch.column("host")):
+            host, path = (words_of(batch.column(c).slice(begin, end - begin)) for c in ("host", "path"))
+            of_host, of_path = host.text_of_word(), path.text_of_word()
+            keys = np.zeros(end - begin, np.uint64)
+            np.add.at(keys, of_host, mixed(host.hashes + (np.arange(len(of_host)) - host.first[of_host]).astype(np.uint64), 62))
+            own, there = (mixed(h + mixed(t.astype(np.uint64), 63)) for h, t in ((host.hashes, of_host), (path.hashes, of_path)))
+            new = ~np.isin(there, own)
+            last = np.arange(len(of_host)) == host.first[of_host + 1] - 1
+            alone = word_cells(np.concatenate([host.hashes[last], path.hashes[new]]))
+            owner = np.concatenate([of_host[last], of_path[new]])
+            pairs = np.stack([keys.view(np.int64)[np.concatenate([of_host, owner, owner])],
+                              np.concatenate([word_cells(host.hashes), alone, alone + CELLS])])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(pairs, axis=1)], schema=_HELD)
+
+
 def split_parts(words: Words, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Likeliest words of each part: the part's index, and begin and end of
-    each word in ``words.data``, in order."""
+    each word in ``words.data``, in order. ``counts`` has a row for all words
+    and one for those that stand alone."""
     none = np.empty(0, np.int64)
     if not len(words.hashes):
         return none, none, none
-    total = np.log(counts.sum() + 1.0)
+    total = np.log(counts[0].sum() + 1.0)
     sums = np.zeros(len(words.data) + 1, np.uint64)
     np.cumsum(PLAIN[words.data] * powers(BASE, len(words.data)), out=sums[1:])
     inverse = powers(INVERSE, len(words.data) + 1)
@@ -81,8 +104,8 @@ def split_parts(words: Words, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
         rows = np.flatnonzero(short >= end)
         for size in range(1, min(end, LONGEST_WORD) + 1):
             at = start[rows] + end - size
-            # That a part itself occurs here doesn't make it one word.
-            n = counts[word_cells(mixed((sums[at + size] - sums[at]) * inverse[at]))] - (short[rows] == size)
+            # That a part occurs in host names doesn't make it one word.
+            n = counts[(short[rows] == size).astype(np.int64), word_cells(mixed((sums[at + size] - sums[at]) * inverse[at]))]
             # An unseen word is ten times less likely with every letter.
             own = total - np.where(n > 0, np.log(np.maximum(n, 1)), -size * np.log(10.0))
             better = cost[rows, end - size] + own < cost[rows, end]
@@ -143,13 +166,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES,
     source = pages.select(F.col("page_id").cast("long").alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"))
 
     def counted(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for begin, end in slices(batch.column("host")):
-            yield word_cells(words_of(batch.column("host").slice(begin, end - begin)).hashes)
-            yield word_cells(words_of(batch.column("path").slice(begin, end - begin)).hashes)
+        yield batch.column("cell").to_numpy()
 
-    unigrams = summed_cells(source.select("host", "path"), counted, CELLS)
+    held = source.select("host", "path").mapInArrow(_held_words, "host long, cell long").distinct()
+    unigrams = summed_cells(held.select("cell"), counted, 2 * CELLS).reshape(2, CELLS)
     telling_cells = np.unique(word_cells(words_of(pa.array(telling, pa.string())).hashes))
-    unigrams[telling_cells] += 1  # known even where no URL has them alone
+    unigrams[:, telling_cells] += 1  # known even where no URL has them alone
     sent = spark.sparkContext.broadcast(unigrams.astype(np.float32))
 
     def examples(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
