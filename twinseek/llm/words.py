@@ -95,12 +95,12 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Index ranges of texts that together hold about SLICE_BYTES bytes."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Index ranges of texts that together hold about ``size`` bytes."""
     _, at = text_buffers(texts)
     begin = 0
     while begin < len(texts):
-        end = int(np.searchsorted(at, at[begin] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(at, at[begin] + size, "right")) - 1
         end = min(len(texts), max(end, begin + 1))
         yield begin, end
         begin = end
