@@ -14,7 +14,7 @@ from twinseek.session import scratch_path
 DOCS = "doc_id bigint, text string, ids string"  # a column whose name the operator uses itself
 
 TEXTS = ["Plain words, and more; don't they're", None, "", " \n\t ", "ÉCOLE école Σίσυφος 한국어 ﬁ １２３",
-         "<|endoftext|>middle<|startoftext|> x<|endoftext|>", "a.b,.c!?'s'' 's ,'s", "x" * 5000,
+         "<|endoftext|>middle<|startoftext|> x<|endoftext|>", "École, écoutÉ! ÀÿøØ", "a.b,.c!?'s'' 's ,'s", "x" * 5000,
          "\x00\x0b\x85 　 ́accent", " ".join(f"w{k % 700}." for k in range(30_000))]
 
 
@@ -41,7 +41,7 @@ def test_files_hold_the_ids_of_whole_texts(spark, definition):
     texts = TEXTS + ["".join(pick.choices(letters, k=pick.randrange(60))) for _ in range(2000)]
     rows = [(3 * k - 50, text) for k, text in enumerate(texts)]
     docs = spark.createDataFrame([(*r, "x") for r in pick.sample(rows, len(rows))], DOCS).repartition(5)
-    path = written(docs, definition, shard_tokens=50_000)
+    path = written(docs, definition, shards=9)
     got = {r.doc_id: r for r in read_token_files(spark, path).collect()}
     want, start = expected(rows, definition), 0
     assert len(got) == len(rows)
@@ -53,7 +53,7 @@ def test_files_hold_the_ids_of_whole_texts(spark, definition):
 
 
 def test_files_are_flat_and_in_order(spark, definition):
-    path = written(spark.createDataFrame([(k, f"text {k}", "x") for k in range(500)], DOCS), definition, shard_tokens=200)
+    path = written(spark.createDataFrame([(k, f"text {k}", "x") for k in range(500)], DOCS), definition, shards=4)
     flat = []
     for shard in spark.read.parquet(os.path.join(path, "shards")).orderBy("shard").collect():
         ids = np.memmap(os.path.join(path, f"{shard.name}.ids"), "<u2", "r")

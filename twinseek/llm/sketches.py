@@ -36,23 +36,21 @@ def summed_cells(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterator[
                     sums[cells] = np.minimum(sums[cells] + n, cap)
                 else:
                     np.add.at(sums, cells, np.uint32(1))
-        full = np.flatnonzero(sums)
-        for part in np.split(full, np.flatnonzero(np.diff(full // BLOCK)) + 1):
-            if len(part):
+        for begin in range(0, n_cells, BLOCK):
+            own = sums[begin:begin + BLOCK]
+            full = np.flatnonzero(own)
+            if len(full):
                 yield pa.RecordBatch.from_pydict({
-                    "block": [int(part[0]) // BLOCK],
-                    "cells": [(part % BLOCK).astype(np.uint16).tobytes()],
-                    "counts": [sums[part].tobytes()]}, _PART)
+                    "block": [begin // BLOCK], "cells": [full.astype(np.uint16).tobytes()],
+                    "counts": [own[full].tobytes()]}, _PART)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, cells, counts in zip(*(c.to_pylist() for c in batch.columns)):
                 at, n = np.frombuffer(cells, np.uint16), np.frombuffer(counts, kind)
-                own = sums.setdefault(block, np.zeros(BLOCK, np.int64))
-                own[at] += n
-                if cap:
-                    np.minimum(own, cap, out=own)
+                own = sums.setdefault(block, np.zeros(BLOCK, np.uint8 if cap else np.int64))
+                own[at] = np.minimum(own[at].astype(np.int64) + n, cap) if cap else own[at] + n
         for block, own in sums.items():
             yield pa.RecordBatch.from_pydict(
                 {"block": [block], "counts": [own.astype(total).tobytes()]},

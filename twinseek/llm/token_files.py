@@ -17,7 +17,9 @@ only files named in the table count.
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -38,16 +40,17 @@ from twinseek.sources.tables import read_table
 # The id that ends each document.
 END_ID = 2
 
-# Most tokens that a shard holds on average; small corpora get a shard per core.
-SHARD_TOKENS = 1 << 28
-
 # Bytes of text encoded together, words whose ids a worker remembers, and the
 # longest word that it does.
-ENCODED_BYTES, KNOWN_WORDS, KNOWN_LENGTH = 1 << 22, 400_000, 64
+ENCODED_BYTES, KNOWN_WORDS, KNOWN_LENGTH = 1 << 22, 1_000_000, 64
 
 # Tokens read from a shard at a time.
 READ_TOKENS = 1 << 20
 
+# Letters that stand for themselves whatever surrounds them, but for their case.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN_WORD = re.compile(f"[{LETTERS}]+")
+
 _SHARD = pa.schema([("shard", pa.int32()), ("name", pa.string()), ("n_docs", pa.int64()),
                     ("n_null", pa.int64()), ("n_tokens", pa.int64())])
 SHARDS = "shard int, name string, n_docs long, n_null long, n_tokens long, first_doc long, first_token long, width int"
@@ -56,7 +59,7 @@ SHARDS = "shard int, name string, n_docs long, n_null long, n_tokens long, first
 def words_apart(texts: pa.Array) -> pa.ListArray:
     """Parts of each text that can be encoded one by one: what stands between
     ASCII white space, cut again between a letter and a punctuation mark."""
-    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-z])([.,;:!?])", r"\1 \2"))
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, f"([{LETTERS}])([.,;:!?])", r"\1 \2"))
 
 
 class WordEncoder:
@@ -67,17 +70,36 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        # Byte-level models name each byte of UTF-8 by a printable character.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        self.names = {b: 256 + k for k, b in enumerate(others)}
         self.known: dict[str, bytes] = {}
 
+    def ids_of_word(self, word: str) -> bytes:
+        """The ids of one word, as unsigned 32-bit integers. A word of plain
+        letters is one piece, so the merges can begin at once."""
+        if PLAIN_WORD.fullmatch(word):
+            piece = word.lower()
+            if not piece.isascii():
+                piece = piece.encode().decode("latin-1").translate(self.names)
+            ids = [token.id for token in self.model.tokenize(piece)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
     def ids_of_words(self, words: list[str]) -> list[bytes]:
-        """Ids of distinct words, as unsigned 32-bit integers."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {w: np.asarray(e.ids, "<u4").tobytes() for w, e in zip(new, found)}
-        out = [ids[w] if w in ids else self.known[w] for w in words]
-        self.known.update((w, i) for w, i in ids.items() if len(w) <= KNOWN_LENGTH)
+        """``ids_of_word`` of each word. What comes first is remembered; most
+        common words do."""
+        known, out = self.known, []
+        for word in words:
+            ids = known.get(word)
+            if ids is None:
+                ids = self.ids_of_word(word)
+                if len(known) < KNOWN_WORDS and len(word) <= KNOWN_LENGTH:
+                    known[word] = ids
+            out.append(ids)
         return out
 
     def encode(self, texts: pa.Array, end: int, kind: np.dtype) -> pa.Array:
@@ -85,7 +107,7 @@ class WordEncoder:
         split = words_apart(texts)
         words = split.flatten().dictionary_encode()
         ids = self.ids_of_words(words.dictionary.to_pylist())
-        flat = np.frombuffer(b"".join([*ids, np.asarray([end], "<u4").tobytes()]), "<u4").astype(kind)
+        flat = np.frombuffer(b"".join([*ids, array("I", [end]).tobytes()]), np.uint32).astype(kind)
         sizes = np.asarray([*(len(i) // 4 for i in ids), 1])
         begins = np.cumsum(sizes) - sizes
         # Each text's words, then the end, which is the last entry.
@@ -104,9 +126,8 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _bytes_of(ids: pa.Array) -> memoryview | bytes:
+def _bytes_of(ids: pa.LargeBinaryArray) -> memoryview | bytes:
     """The values of a binary array, one after another."""
-    ids = ids.cast(pa.large_binary())
     _, offsets, data = ids.buffers()
     at = np.frombuffer(offsets, np.int64)[ids.offset:ids.offset + len(ids) + 1]
     return memoryview(data)[at[0]:at[-1]] if data is not None else b""
@@ -138,42 +159,39 @@ def _write_shard(batches: Iterator[pa.RecordBatch], path: str, width: int) -> It
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end: int = END_ID,
-                      shard_tokens: int = SHARD_TOKENS) -> None:
+                      shards: int | None = None) -> None:
     """Encode the texts of ``docs`` (doc_id, text) and write them under ``path``.
 
-    ``definition`` is the JSON text of a tokenizer that drops white space. Ids
-    take two bytes if the vocabulary allows it, else four. ``end`` follows each
-    document. A null text is an empty one and has ``end`` alone. Rows without a
-    doc_id come first; rows that share one are ordered by content. An empty
-    table gives no shards. Extra columns are ignored. ``path`` must be new and
-    within reach of all executors.
+    ``definition`` is the JSON text of a byte-level BPE tokenizer that drops
+    white space. Ids take two bytes if the vocabulary allows it, else four.
+    ``end`` follows each document. There are as many ``shards`` as the session
+    shuffles into, if not given. A null text is an empty one and has ``end``
+    alone. Rows without a doc_id come first; rows that share one are ordered by
+    a hash of the text. An empty table gives no shards. Extra columns are
+    ignored. ``path`` must be new and within reach of all executors.
     """
     spark = docs.sparkSession
     width = 2 if max(Tokenizer.from_str(definition).get_vocab_size(), end + 1) <= 1 << 16 else 4
     kind = np.dtype(f"<u{width}")
     sent = spark.sparkContext.broadcast(definition)
+    store, folder = fs.FileSystem.from_uri(path)
+    store.create_dir(folder, recursive=True)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(sent.value)
         for batch in batches:
             texts = batch.column("text").fill_null("")
             for begin, stop in slices(texts, ENCODED_BYTES):
-                ids = encoder.encode(texts.slice(begin, stop - begin), end, kind)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(begin, stop - begin), ids.cast(pa.binary())],
-                                                 ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(begin, stop - begin),
+                                                  encoder.encode(texts.slice(begin, stop - begin), end, kind)], ["doc_id", "ids"])
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    # Finding the ranges of doc_id reads the rows once more, so they are kept.
-    tokens = materialize(source.mapInArrow(encoded, "doc_id long, ids binary"), "tokens")
-    total = tokens.agg(F.sum(F.octet_length("ids").cast("long"))).first()[0] or 0
-    shards = max(spark.sparkContext.defaultParallelism, -(-total // (width * shard_tokens)))
-    store, folder = fs.FileSystem.from_uri(path)
-    store.create_dir(folder, recursive=True)
-    order = ["doc_id", F.xxhash64("ids")]
-    written = materialize(tokens.repartitionByRange(shards, *order).sortWithinPartitions(*order).mapInArrow(
-        lambda batches: _write_shard(batches, path, width),
+    order = ["doc_id", F.xxhash64("text")]
+    ranges = source.repartitionByRange(shards, *order) if shards else source.repartitionByRange(*order)
+    written = materialize(ranges.sortWithinPartitions(*order).mapInArrow(
+        lambda batches: _write_shard(encoded(batches), path, width),
         "shard int, name string, n_docs long, n_null long, n_tokens long"), "shards")
-    # One row per shard, whatever the corpus.
+    # One row per shard, however many documents.
     rows = written.orderBy("shard").collect()
     bases = [accumulate((r[c] for r in rows), initial=0) for c in ("n_docs", "n_tokens")]
     spark.createDataFrame([(*r, *base, width) for r, *base in zip(rows, *bases)], SHARDS).coalesce(1).write.parquet(
