@@ -38,7 +38,7 @@ LEAST, MOST, LONGEST = 30, 2000, 4
 SHARDS = 3
 
 # Occurrences that a task gathers before it counts them.
-HELD_PHRASES = 1 << 21
+HELD_PHRASES = 1 << 19
 
 # Cells for each phrase that reaches the threshold in the first scan, and the most there are.
 CELLS_PER_PHRASE, MOST_CELLS = 32, 1 << 26
@@ -80,7 +80,7 @@ class Counts:
         return b"".join(x.tobytes() for x in (self.words, self.n, self.start, self.reached))
 
     @staticmethod
-    def unpack(k: int, data: bytes) -> Counts:
+    def unpack(k: int, data: pa.Buffer) -> Counts:
         width = 2 if k == 1 else max(k, 1)
         n = len(data) // (8 * width + 10)
         ends = np.cumsum([8 * n * width, 8 * n, n, n])
@@ -163,6 +163,13 @@ def _sent_on(parts: list[Counts], buckets: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([{"k": both.k, "bucket": int(bucket[a]), "phrases": both.pick(slice(a, b)).pack()}], _PACKED)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Buffer]]:
+    """Packed rows one by one; the phrases aren't copied."""
+    for batch in batches:
+        for k, bucket, data in zip(batch.column("k").to_pylist(), batch.column("bucket").to_pylist(), batch.column("phrases")):
+            yield k, bucket, data.as_buffer()
+
+
 def _merge_scan(batches: Iterator[pa.RecordBatch], step: int, least: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Add up the counts of each bucket, which come in order, and tell phrases
     that are still counted from those that are done and frequent. Phrases that
@@ -181,7 +188,7 @@ def _merge_scan(batches: Iterator[pa.RecordBatch], step: int, least: int, shards
                                                    "kind": kind}], schema)
 
     held, parts, size = None, [], 0
-    for k, bucket, data in (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("k", "bucket", "phrases")))):
+    for k, bucket, data in _rows(batches):
         if held != (k, bucket):
             if parts:
                 yield from told(parts, held[1])
@@ -195,6 +202,12 @@ def _merge_scan(batches: Iterator[pa.RecordBatch], step: int, least: int, shards
         yield from told(parts, held[1])
 
 
+def _discard(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that this run wrote."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def frequent_phrases(texts: DataFrame, least: int = LEAST) -> DataFrame:
     """k, w1 to w4 (hashes of the words, 0 beyond the phrase's end), lang (its
     hash, for single words) and n of all phrases that occur ``least`` times in
@@ -221,7 +234,7 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST) -> DataFrame:
         return counted
 
     def cells(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for k, data in zip(batch.column("k").to_pylist(), batch.column("phrases").to_pylist()):
+        for k, _, data in _rows([batch]):
             yield (Counts.unpack(k, data).hashes() & np.uint64(len(reached) - 1)).astype(np.int64)
 
     # A phrase that is first due in scan ``last`` is counted until ``last + SHARDS``.
@@ -236,17 +249,19 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST) -> DataFrame:
         table = spark.read.schema(f"{PACKED}, kind string").parquet(path)
         active = table.where("kind = 'active'").drop("kind")
         tables.append(table.where("kind = 'frequent'").drop("kind"))
-        new = table.where("kind = 'new'").select("k", "phrases")
+        new = table.where("kind = 'new'").drop("kind")
         if size := new.agg(F.sum(F.octet_length("phrases").cast("long"))).first()[0]:
             if len(reached) == 1:
                 reached = np.full(min(MOST_CELLS, 1 << (CELLS_PER_PHRASE * size // 26).bit_length()), NEVER, np.uint8)
             reached = np.where((reached == NEVER) & (summed_cells(new, cells, len(reached), cap=1) > 0), np.uint8(step + 1), reached)
             last = step + 1
         sent.unpersist()
+        if step:
+            _discard(spark, os.path.join(root, f"scan-{step - 1}", "kind=active"))
         step += 1
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, data in (row for b in batches for row in zip(b.column("k").to_pylist(), b.column("phrases").to_pylist())):
+        for k, _, data in _rows(batches):
             found = Counts.unpack(k, data)
             none = np.zeros(len(found.n), np.int64)
             words = found.words.view(np.int64)
