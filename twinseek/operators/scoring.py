@@ -1,12 +1,11 @@
 """Candidate pairs by tag and their cosine scores.
 
-Requests are broadcast in slices of a checked size; the stored vectors are
-streamed once per slice. Each stored question is exploded by tag
-and matched to the requests carrying that tag; a pair sharing several tags
-is kept only for its first shared tag, so no deduplicating shuffle is needed.
-The pair's stored postings are then matched to the request's postings with a
-second broadcast join, and the products are summed per pair with a partial
-aggregation, so one row per pair reaches the shuffle.
+Requests are sent to every task in slices of a checked size, and the stored
+vectors are streamed once per slice and multiplied block by block. Requests
+too large for that are joined instead: each stored question is exploded by tag
+and matched to the requests carrying that tag; a pair sharing several tags is
+kept only for its first shared tag. The pair's postings are then joined, and
+the products are summed per pair with a partial aggregation.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinseek.config import DEFAULT_K, MAX_BROADCAST_BYTES
+from twinseek.functions.block_scores import RequestBatch, scored_blocks
 from twinseek.session import broadcast_if_small
 
 # Estimated size of a broadcast row of numbers with its place in the hash table.
@@ -116,17 +116,36 @@ def request_slices(request_vectors: DataFrame, k: int = DEFAULT_K,
             for begin, end, total in zip([-1, *ends], ends, taken)]
 
 
+def block_scores(request_vectors: DataFrame, vectors: DataFrame, mode: str = "any", k: int | None = None) -> DataFrame:
+    """As ``cosine_scores``, for a batch that is known to fit into every task."""
+    cols = ["job", "tags", "indices", "values", "norm"]
+    table = (request_vectors.where((F.col("norm") > 0) & (F.size("tags") > 0)).select(*cols)).toArrow().combine_chunks()
+    lists = [table.column(c).to_pylist() for c in cols[1:4]]
+    jobs = table.column("job").combine_chunks()
+    sent = request_vectors.sparkSession.sparkContext.broadcast(
+        RequestBatch(jobs, *lists, table.column("norm").to_numpy()))
+    job = request_vectors.schema["job"].dataType.simpleString()
+    return (vectors.where(F.col("norm") > 0).select("id", "tags", "indices", "values", "norm")
+            .mapInArrow(lambda batches: scored_blocks(batches, sent.value, mode == "all", k),
+                        f"job {job}, id long, shared_terms int, dot double, score double"))
+
+
 def cosine_scores(request_vectors: DataFrame, vectors: DataFrame, mode: str = "any",
-                  small: bool | None = None) -> DataFrame:
+                  small: bool | None = None, k: int | None = None) -> DataFrame:
     """Cosine of each request with each of its tag candidates.
 
-    ``request_vectors`` should be persisted; it is measured once and read by
-    both broadcast joins. ``small`` tells whether it may be broadcast; when
-    None the batch is measured here and scored slice by slice.
+    ``request_vectors`` should be persisted. ``small`` tells whether it fits
+    into every task; when None the batch is measured here and scored slice by
+    slice. With ``k``, pairs that can't be among a request's k best may be left
+    out.
     """
+    if mode not in ("any", "all"):
+        raise ValueError(f"unknown tag mode {mode!r}; use 'any' or 'all'")
     if small is None:
-        return reduce(DataFrame.unionAll, [cosine_scores(part, vectors, mode, small=fits)
+        return reduce(DataFrame.unionAll, [cosine_scores(part, vectors, mode, small=fits, k=k)
                                            for part, fits in request_slices(request_vectors)])
+    if small:
+        return block_scores(request_vectors, vectors, mode, k)
     live = vectors.where(F.col("norm") > 0)
     pairs = candidate_pairs(request_vectors.where(F.col("norm") > 0), live, mode,
                             doc_cols=("indices", "values", "norm"), small=small)

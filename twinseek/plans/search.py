@@ -59,7 +59,7 @@ def answer(request_vectors: DataFrame, index: Index, k: int = DEFAULT_K, mode: s
     """As ``search``, for requests already in the index's feature space. They
     should be persisted; the caller releases them."""
     return reduce(DataFrame.unionAll, [
-        rank_matches(cosine_scores(part, index.vectors, mode, small=fits), index, k, site, small=fits)
+        rank_matches(cosine_scores(part, index.vectors, mode, small=fits, k=k), index, k, site, small=fits)
         for part, fits in request_slices(request_vectors, k)])
 
 
