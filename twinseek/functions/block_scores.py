@@ -60,6 +60,15 @@ class RequestBatch:
             known, begin = np.unique(bucket[order], return_index=True)
             self.by_tag.append((known, np.append(begin, len(order)), request[order], weight[order]))
 
+    def at_first_tag(self, tag: pa.Array, tags: pa.ListArray) -> pa.Array:
+        """Whether each ``tag`` is the first of its vector's ``tags`` that a request has."""
+        asked = pc.index_in(tags.flatten(), value_set=self.tags)
+        here = np.flatnonzero(asked.is_valid().to_numpy(zero_copy_only=False))
+        owner, first = np.unique(np.repeat(np.arange(len(tags)), pc.list_value_length(tags).to_numpy())[here], return_index=True)
+        place = np.full(len(tags), -1)
+        place[owner] = asked.take(pa.array(here[first])).to_numpy()
+        return pa.array(place == pc.index_in(tag, value_set=self.tags).fill_null(-2).to_numpy())
+
     def scores(self, tags: pa.ListArray, buckets: pa.ListArray, weights: pa.ListArray, norms: np.ndarray,
                every_tag: bool) -> Iterator[tuple[np.ndarray, ...]]:
         """doc, request, shared buckets, dot and cosine of each pair with a
@@ -122,19 +131,27 @@ def best_of(requests: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -
     return order[rank < k]
 
 
-def scored_blocks(batches: Iterator[pa.RecordBatch], batch: RequestBatch, every_tag: bool, k: int | None) -> Iterator[pa.RecordBatch]:
+def scored_blocks(batches: Iterator[pa.RecordBatch], batch: RequestBatch, every_tag: bool, k: int | None,
+                  by_tag: bool = False) -> Iterator[pa.RecordBatch]:
     """job, id, shared_terms, dot and score of all pairs of a task or, with
-    ``k``, of those that are among its k best of a request."""
+    ``k``, of those that are among its k best of a request. Vectors stored
+    ``by_tag`` come once for each tag, in the column tag; their titles are
+    returned, too."""
     def rows(found: list[np.ndarray]) -> pa.RecordBatch:
-        requests, ids, shared, dots, scores = found
-        return pa.RecordBatch.from_arrays([batch.jobs.take(pa.array(requests)), pa.array(ids), pa.array(shared.astype(np.int32)),
-                                           pa.array(dots), pa.array(scores)], ["job", "id", "shared_terms", "dot", "score"])
+        requests, ids, shared, dots, scores, *titles = found
+        return pa.RecordBatch.from_arrays([
+            batch.jobs.take(pa.array(requests)), pa.array(ids), pa.array(shared.astype(np.int32)), pa.array(dots), pa.array(scores),
+            *(pa.array(t, pa.string()) for t in titles)], ["job", "id", "shared_terms", "dot", "score", "title"][:len(found)])
 
     best: list[np.ndarray] | None = None
     for block in batches:
+        if by_tag:
+            block = block.filter(batch.at_first_tag(block.column("tag"), block.column("tags")))
         ids, norms = block.column("id").to_numpy(), block.column("norm").to_numpy()
         for docs, requests, *numbers in batch.scores(*(block.column(c) for c in ("tags", "indices", "values")), norms, every_tag):
             found = [requests, ids[docs], *numbers]
+            if by_tag:
+                found.append(block.column("title").to_numpy(zero_copy_only=False)[docs])
             if k is None:
                 yield rows(found)
                 continue

@@ -85,8 +85,8 @@ def score_pairs(pairs: DataFrame, request_vectors: DataFrame,
                     F.try_divide(F.col("dot"), F.col("q_norm") * F.col("d_norm")).alias("score")))
 
 
-def request_slices(request_vectors: DataFrame, k: int = DEFAULT_K,
-                   max_bytes: int = MAX_BROADCAST_BYTES) -> list[tuple[DataFrame, bool]]:
+def request_slices(request_vectors: DataFrame, k: int = DEFAULT_K, max_bytes: int = MAX_BROADCAST_BYTES,
+                   most_slices: int | None = MAX_SLICES) -> list[tuple[DataFrame, bool]]:
     """Split a batch into slices whose tags, postings and ``k`` ranked rows per
     request fit into a broadcast.
 
@@ -94,7 +94,7 @@ def request_slices(request_vectors: DataFrame, k: int = DEFAULT_K,
     are dealt to 4,096 parts by hash, one aggregation measures the parts, and
     neighbouring parts are joined up to ``max_bytes``. A part that is larger by
     itself doesn't fit and is to be joined by a shuffle; so is the whole batch
-    when it takes more than MAX_SLICES slices, each of which rereads the vectors.
+    when it takes more than ``most_slices``, each of which rereads the vectors.
     """
     part = F.pmod(F.xxhash64("job"), F.lit(4096))
     name = F.coalesce(F.octet_length(F.col("job").cast("string")), F.lit(0)) + ROW_BYTES
@@ -110,14 +110,17 @@ def request_slices(request_vectors: DataFrame, k: int = DEFAULT_K,
         else:
             ends.append(row["part"])
             taken.append(row["size"])
-    if len(ends) <= 1 or len(ends) > MAX_SLICES:
+    if len(ends) <= 1 or (most_slices and len(ends) > most_slices):
         return [(request_vectors, len(ends) <= 1 and sum(taken) <= max_bytes)]
     return [(request_vectors.where((part > begin) & (part <= end)), total <= max_bytes)
             for begin, end, total in zip([-1, *ends], ends, taken)]
 
 
-def block_scores(request_vectors: DataFrame, vectors: DataFrame, mode: str = "any", k: int | None = None) -> DataFrame:
-    """As ``cosine_scores``, for a batch that is known to fit into every task."""
+def block_scores(request_vectors: DataFrame, vectors: DataFrame, mode: str = "any", k: int | None = None,
+                 by_tag: bool = False) -> DataFrame:
+    """As ``cosine_scores``, for a batch that is known to fit into every task.
+    With ``by_tag``, ``vectors`` has a row for each tag of a question, named in
+    the column tag; a pair still comes once, with the question's title."""
     cols = ["job", "tags", "indices", "values", "norm"]
     table = (request_vectors.where((F.col("norm") > 0) & (F.size("tags") > 0)).select(*cols)).toArrow().combine_chunks()
     lists = [table.column(c).to_pylist() for c in cols[1:4]]
@@ -125,9 +128,10 @@ def block_scores(request_vectors: DataFrame, vectors: DataFrame, mode: str = "an
     sent = request_vectors.sparkSession.sparkContext.broadcast(
         RequestBatch(jobs, *lists, table.column("norm").to_numpy()))
     job = request_vectors.schema["job"].dataType.simpleString()
-    return (vectors.where(F.col("norm") > 0).select("id", "tags", "indices", "values", "norm")
-            .mapInArrow(lambda batches: scored_blocks(batches, sent.value, mode == "all", k),
-                        f"job {job}, id long, shared_terms int, dot double, score double"))
+    more = ["tag", "title"] if by_tag else []
+    return (vectors.where(F.col("norm") > 0).select("id", "tags", "indices", "values", "norm", *more)
+            .mapInArrow(lambda batches: scored_blocks(batches, sent.value, mode == "all", k, by_tag),
+                        f"job {job}, id long, shared_terms int, dot double, score double" + ", title string" * by_tag))
 
 
 def cosine_scores(request_vectors: DataFrame, vectors: DataFrame, mode: str = "any",
