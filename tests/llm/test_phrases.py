@@ -58,6 +58,7 @@ def test_best_phrases(spark, rows, most):
 
 def test_shared_cells_change_nothing(spark, rows, monkeypatch):
     monkeypatch.setattr(phrases, "MOST_CELLS", 16)
+    monkeypatch.setattr(phrases, "NAMED_BYTES", 0)
     got = collocations(spark.createDataFrame(rows, DOCS), least=5)
     assert sorted(map(tuple, got.collect())) == by_hand(rows, 5, 2000)
 

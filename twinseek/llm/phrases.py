@@ -34,8 +34,9 @@ from twinseek.sources.tables import read_table
 
 LEAST, MOST, LONGEST = 30, 2000, 4
 
-# Shards of a cycle.
-SHARDS = 3
+# Shards of a cycle. Each scan has its own jobs and merges all counts that are
+# still open, which more shards would do more often.
+SHARDS = 2
 
 # Occurrences that a task gathers before it counts them.
 HELD_PHRASES = 1 << 19
@@ -43,6 +44,10 @@ HELD_PHRASES = 1 << 19
 # Cells for each phrase that reaches the threshold in the first scan, and the most there are.
 CELLS_PER_PHRASE, MOST_CELLS = 32, 1 << 26
 
+# Bytes of phrases that may be named to the driver at once; of more, their
+# cells are summed by all tasks first.
+NAMED_BYTES = 1 << 26
+
 # Words whose spelling is looked up in one pass.
 SPELLED_WORDS = 1 << 22
 
@@ -253,7 +258,13 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST) -> DataFrame:
         if size := new.agg(F.sum(F.octet_length("phrases").cast("long"))).first()[0]:
             if len(reached) == 1:
                 reached = np.full(min(MOST_CELLS, 1 << (CELLS_PER_PHRASE * size // 26).bit_length()), NEVER, np.uint8)
-            reached = np.where((reached == NEVER) & (summed_cells(new, cells, len(reached), cap=1) > 0), np.uint8(step + 1), reached)
+            if size <= NAMED_BYTES:
+                hit = np.zeros(len(reached), bool)
+                for own in (c for batch in new.toArrow().to_batches() for c in cells(batch)):
+                    hit[own] = True
+            else:
+                hit = summed_cells(new, cells, len(reached), cap=1) > 0
+            reached = np.where((reached == NEVER) & hit, np.uint8(step + 1), reached)
             last = step + 1
         sent.unpersist()
         if step:
