@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinseek.functions.vectors import from_half_bits, half_bits
 from twinseek.jobs.common import corpus_index, questions
 from twinseek.operators.quantize import quantize_vectors
 from twinseek.operators.tags import question_tags, tag_index
@@ -61,11 +62,11 @@ def tag_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def weights_quantize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite the vector table with half-precision weights; returns it read back."""
+    """Rewrite the vector table with half-precision weights of two bytes each;
+    returns it read back."""
     path = out_dir or scratch_path(spark, "vectors-half")
     q = quantize_vectors(corpus_index(spark, data_dir).vectors)
-    (q.select("id", "title", "tags", "indices", F.col("values_q").alias("values"),
-              F.col("norm_q").alias("norm"))
+    (q.select("id", "title", "tags", "indices", F.transform("values_q", half_bits).alias("values"), F.col("norm_q").alias("norm"))
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path).select(
-        "id", "indices", F.col("values").alias("values_q"), F.col("norm").alias("norm_q"))
+        "id", "indices", F.transform("values", from_half_bits).alias("values_q"), F.col("norm").alias("norm_q"))
