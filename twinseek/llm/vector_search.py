@@ -4,7 +4,9 @@ Centroids fitted on a bounded sample cut the space into lists. A vector near
 a border goes into every list that is almost as close as its own, so that a
 query finds it from either side. A query walks a graph that links each
 centroid to its nearest ones, and searches only the lists whose distance is
-within a ratio of the nearest. Long lists are cut into parts of similar size,
+within a ratio of the nearest. How many lists and which ratio it takes is
+measured on the sample, as vectors without clusters need far more of them than
+clustered ones. Long lists are cut into parts of similar size,
 so no list, however many equal vectors it has, makes one large task.
 """
 
@@ -28,8 +30,9 @@ LIST_ROWS, PART_ROWS, QUERY_ROWS = 256, 1_024, 256
 # Lists that may hold a vector, and how much farther than the nearest they
 # may be.
 COPIES, BORDER = 4, 1.1
-# The same for the lists that a query searches.
-PROBES, REACH = 24, 1.6
+# The same for the lists that a query searches, at least. Both are raised until
+# this share of the nearest neighbours of TRIED sampled vectors is found.
+PROBES, REACH, FOUND, TRIED = 24, 1.6, 0.97, 400
 LINKS = 16
 
 
@@ -81,6 +84,38 @@ class ListGraph:
         near = np.argsort(-(centroids @ centroids.T), axis=1)[:, 1:LINKS + 1]
         return cls(centroids, near)
 
+    def distances(self, rows: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(2 - 2 * (rows @ self.centroids.T), 0))
+
+    def holders(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists that hold each row, as pairs of row and list."""
+        distance = self.distances(rows)
+        near = np.argsort(distance, axis=1, kind="stable")[:, :COPIES]
+        far = np.take_along_axis(distance, near, 1)
+        row, nth = np.nonzero(far <= BORDER * far[:, :1] + 1e-12)
+        return row, near[row, nth]
+
+    def effort(self, sample: np.ndarray, k: int) -> tuple[int, float]:
+        """Number of lists to search, and how much farther than the nearest
+        they may be, to find enough of the ``k`` nearest in ``sample``. In a
+        larger table the nearest are closer and no harder to find."""
+        tried = np.unique(np.linspace(0, len(sample) - 1, TRIED).astype(int))
+        score = sample[tried] @ sample.T
+        score[np.arange(len(tried)), tried] = -np.inf
+        k = min(k, len(sample) - 1)
+        if k < 1:
+            return PROBES, REACH
+        best = np.argpartition(-score, k - 1, axis=1)[:, :k].ravel()
+        distance = self.distances(sample[tried])
+        turn = np.argsort(np.argsort(distance, axis=1, kind="stable"), axis=1)
+        row, held = self.holders(sample[best])
+        needed, ratio = np.full(len(best), len(self.centroids)), np.full(len(best), np.inf)
+        np.minimum.at(needed, row, turn[row // k, held] + 1)
+        np.minimum.at(ratio, row, distance[row // k, held] / np.maximum(distance.min(axis=1)[row // k], 1e-12))
+        share = (1 + FOUND) / 2
+        return (max(PROBES, int(np.quantile(needed, share, method="higher"))),
+                max(REACH, float(np.quantile(ratio, share, method="higher"))))
+
     def nearest(self, query: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """About the ``width`` nearest centroids and their distances, found by
         following links from the best ones known."""
@@ -128,20 +163,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
         return empty
     dim = rows.shape[1]
     n_lists = int(np.clip(vectors.count() // LIST_ROWS, 1, min(MAX_LISTS, max(len(rows) // 8, 1))))
-    sent = spark.sparkContext.broadcast(ListGraph.fit(unit(rows), n_lists))
+    fitted = ListGraph.fit(unit(rows), n_lists)
+    probes, reach = fitted.effort(unit(rows), k)
+    sent = spark.sparkContext.broadcast(fitted)
 
     def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centroids = sent.value.centroids
         for batch in batches:
             rows, at = matrix(batch.column("embedding"), dim)
             if not len(at):
                 continue
-            distance = np.sqrt(np.maximum(2 - 2 * (unit(rows) @ centroids.T), 0))
-            near = np.argsort(distance, axis=1, kind="stable")[:, :COPIES]
-            far = np.take_along_axis(distance, near, 1)
-            row, nth = np.nonzero(far <= BORDER * far[:, :1] + 1e-12)
+            row, held = sent.value.holders(unit(rows))
             yield pa.RecordBatch.from_arrays([
-                pa.array(near[row, nth].astype(np.int32)), *(batch.column(c).take(pa.array(at[row])) for c in ("vec_id", "embedding"))],
+                pa.array(held.astype(np.int32)), *(batch.column(c).take(pa.array(at[row])) for c in ("vec_id", "embedding"))],
                 ["list", "vec_id", "embedding"])
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +183,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
             rows, at = matrix(batch.column("embedding"), dim)
             lists, owner = [], []
             for k_, query in enumerate(unit(rows) if len(at) else ()):
-                near, distance = graph.nearest(query, PROBES)
-                near = near[distance <= REACH * distance[0] + 1e-12]
+                near, distance = graph.nearest(query, probes)
+                near = near[distance <= reach * distance[0] + 1e-12]
                 lists.append(near)
                 owner.append(np.full(len(near), at[k_]))
             if lists:
