@@ -8,6 +8,8 @@ for the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,26 +22,40 @@ from twinseek.session import broadcast_if_small, materialize, scratch_path
 from twinseek.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``ids``; null ids stay."""
-    return docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` less the rows that ``rejected`` names by doc_id. It gets the
+    texts with a number of each row as doc_id, so that rows with the same id or
+    none are judged one by one."""
+    row = _free_name(docs, "row")
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    gone = rejected(numbered.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row))
+    return numbered.join(broadcast_if_small(gone), row, "left_anti").drop(row)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is more likely clean than toxic."""
     model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
-    return with_toxicity(docs, model, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = _free_name(docs, "toxicity")
+    return with_toxicity(docs, model, score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate class, that with the smallest id.
-    Rows that share this id all stay, as do rows without an id."""
-    return _without(docs, near_duplicate_classes(docs).where("doc_id <> class_id"))
+    """One row of each near-duplicate class, the first in the table."""
+    return _without(docs, lambda texts: near_duplicate_classes(texts).where("doc_id <> class_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in the benchmark."""
-    return _without(docs, contamination(docs, read_table(spark, data_dir, "benchmark")).where("contaminated"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return _without(docs, lambda texts: contamination(texts, benchmark).where("contaminated"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
