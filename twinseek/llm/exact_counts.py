@@ -23,18 +23,29 @@ _COUNTS = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers as differences, all lowest bytes first, which compress well; the
-    lowest bit of a difference is its sign."""
+    """Numbers as differences, with as many bytes as the largest needs: all lowest
+    bytes first, which compress well. The lowest bit of a difference is its sign."""
     steps = np.diff(values.astype(np.int64), prepend=np.int64(0))
-    return (steps << 1 ^ steps >> 63).view(np.uint8).reshape(-1, 8).T.tobytes()
+    steps = (steps << 1 ^ steps >> 63).view(np.uint64)
+    width = -(-int(steps.max()).bit_length() // 8) or 1 if len(steps) else 1
+    return bytes([width]) + steps.view(np.uint8).reshape(-1, 8).T[:width].tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    columns = np.frombuffer(data, np.uint8).reshape(8, -1)
-    steps = np.ascontiguousarray(columns.T).view(np.uint64).ravel()
+    columns = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    steps = np.zeros((columns.shape[1], 8), np.uint8)
+    steps[:, :data[0]] = columns.T
+    steps = steps.view(np.uint64).ravel()
     return np.cumsum((steps >> np.uint64(1)).view(np.int64) ^ -(steps & np.uint64(1)).view(np.int64))
 
 
+def rows_of(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    """The rows of a batch one by one, so that only one packed row is copied at a time."""
+    columns = [batch.column(name) for name in names]
+    for k in range(batch.num_rows):
+        yield tuple(c[k].as_py() for c in columns)
+
+
 def part_of(keys: np.ndarray, parts: int, class_bits: int) -> np.ndarray:
     """Part of each key; keys that differ in their class alone share one."""
     return (mixed((keys >> class_bits).astype(np.uint64), 71) % np.uint64(parts)).astype(np.int64)
@@ -91,7 +102,7 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.
             return summed(*(np.concatenate(x) for x in zip((keys, counts), *waiting)))
 
         for batch in batches:
-            for part, k, n in zip(*(batch.column(c).to_pylist() for c in ("part", "keys", "counts"))):
+            for part, k, n in rows_of(batch, "part", "keys", "counts"):
                 if part != current:
                     if current >= 0:
                         yield row(current, *together())

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinseek.llm.exact_counts import COUNTS, by_part, count_keys, packed, part_of, summed, unpacked
+from twinseek.llm.exact_counts import COUNTS, by_part, count_keys, packed, part_of, rows_of, summed, unpacked
 from twinseek.llm.words import slices, words_of
 from twinseek.session import broadcast_if_small, materialize
 from twinseek.sources.tables import read_table
@@ -41,7 +41,7 @@ LEAST = 2
 BACKOFF = 5.0
 
 # Text bytes for each part of the tables of counts.
-PART_BYTES = 1 << 26
+PART_BYTES = 1 << 25
 
 # Places to look up that a task holds before it sends them on.
 HELD = 1 << 20
@@ -118,7 +118,7 @@ def _vocabulary(counted: DataFrame) -> Models:
     """The most frequent words of a table of counts, and all classes' totals."""
     def ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, n in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
+            for k, n in rows_of(batch, "keys", "counts"):
                 _, table = _by_class(unpacked(k), unpacked(n))
                 rank, each = np.unique(_rank(table.sum(1)), return_inverse=True)
                 sums = np.zeros((len(rank), 4), np.int64)
@@ -137,7 +137,7 @@ def _vocabulary(counted: DataFrame) -> Models:
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, n in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
+            for k, n in rows_of(batch, "keys", "counts"):
                 words, table = _by_class(unpacked(k), unpacked(n))
                 keep = _rank(table.sum(1)) >= least
                 yield pa.RecordBatch.from_pydict({"words": [words[keep].tobytes()], "counts": [table[keep].tobytes()]})
@@ -217,7 +217,7 @@ def score_by_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, n in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
+            for k, n in rows_of(batch, "keys", "counts"):
                 keys, table = _by_class(unpacked(k), unpacked(n))
                 keep = table.sum(1) > total * FREQUENT
                 yield pa.RecordBatch.from_pydict({"pairs": [keys[keep].tobytes()], "counts": [table[keep].tobytes()]})
@@ -264,7 +264,7 @@ def score_by_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
         """Losses of looked-up words, added up by text. Each part's counts come first."""
         current, known = -1, (np.empty(0, np.int64), np.empty((0, 4), np.int64))
         for batch in batches:
-            for part, place, k, n in zip(*(batch.column(c).to_pylist() for c in ("part", "place", "keys", "counts"))):
+            for part, place, k, n in rows_of(batch, "part", "place", "keys", "counts"):
                 if place == 0:
                     current, known = part, _by_class(unpacked(k), unpacked(n))
                     continue
