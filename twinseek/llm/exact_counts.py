@@ -114,5 +114,5 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.
         if current >= 0:
             yield row(current, *together())
 
-    return (rows.mapInArrow(count, COUNTS).repartition(parts, "part").sortWithinPartitions("part")
+    return (rows.mapInArrow(count, COUNTS).repartitionById(parts, "part").sortWithinPartitions("part")
             .mapInArrow(merge, COUNTS))

@@ -233,8 +233,9 @@ def score_by_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
             row, keys = (np.concatenate(x) for x in zip(*held))
             held.clear()
             for part, at in by_part(part_of(keys, parts, 1), parts):
+                # The first text's row names those who asked.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(1, t) for t in _LOSS.types] + [pa.array([part], pa.int32()), pa.array([packed(keys[at])], pa.binary()),
+                    [pa.array(row[:1]), *(pa.nulls(1, t) for t in _LOSS.types[1:])] + [pa.array([part], pa.int32()), pa.array([packed(keys[at])], pa.binary()),
                                                              pa.array([packed(row[at])], pa.binary())], schema=mixed_rows)
 
         mixed_rows = pa.schema([*_LOSS, ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
@@ -261,10 +262,10 @@ def score_by_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
             yield from looked_up()
 
     def remote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Losses of looked-up words, added up by text. Each part's counts come first."""
+        """Packed losses of looked-up words, added up by text. Each part's counts come first."""
         current, known = -1, (np.empty(0, np.int64), np.empty((0, 4), np.int64))
         for batch in batches:
-            for part, place, k, n in rows_of(batch, "part", "place", "keys", "counts"):
+            for part, place, asker, k, n in rows_of(batch, "part", "place", "row", "keys", "counts"):
                 if place == 0:
                     current, known = part, _by_class(unpacked(k), unpacked(n))
                     continue
@@ -273,13 +274,33 @@ def score_by_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
                 _, table = _found(*(known if part == current else (pair[:0], None)), pair)
                 losses = sent.value.losses(model, pair // VOCABULARY, pair % VOCABULARY, _own_pair_counts(table, model))
                 (row, target), (_, background) = summed(rows, losses[1]), summed(rows, losses[0])
-                yield pa.RecordBatch.from_arrays([pa.array(row), pa.nulls(len(row), pa.int64()), pa.array(np.zeros(len(row), np.int64)),
-                                                  pa.array(target), pa.array(background)], schema=_LOSS)
+                yield pa.RecordBatch.from_pydict({"asker": [asker], "rows": [packed(row)], "target": [packed(target)], "background": [packed(background)]})
+
+    def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each text from the answers of all parts, which stand together."""
+        current, sums = None, []
+
+        def texts() -> pa.RecordBatch:
+            (row, target), (_, background) = (summed(np.concatenate([x[0] for x in sums]), np.concatenate([x[k] for x in sums])) for k in (1, 2))
+            return pa.RecordBatch.from_arrays([pa.array(row), pa.nulls(len(row), pa.int64()), pa.array(np.zeros(len(row), np.int64)),
+                                               pa.array(target), pa.array(background)], schema=_LOSS)
+
+        for batch in batches:
+            for asker, *answer in rows_of(batch, "asker", "rows", "target", "background"):
+                if asker != current and sums:
+                    yield texts()
+                    sums = []
+                current = asker
+                sums.append([unpacked(x) for x in answer])
+        if sums:
+            yield texts()
 
     first = materialize(source.withColumn("row", F.monotonically_increasing_id()).mapInArrow(local, f"{_LOSS_DDL}, {COUNTS}"), "losses")
-    asked = first.where("part IS NOT NULL").select("part", F.lit(1).alias("place"), "keys", "counts")
-    answers = (counted.select("part", F.lit(0).alias("place"), "keys", "counts").unionAll(asked)
-               .repartition(parts, "part").sortWithinPartitions("part", "place").mapInArrow(remote, _LOSS_DDL))
+    asked = first.where("part IS NOT NULL").select("part", F.lit(1).alias("place"), "row", "keys", "counts")
+    answers = (counted.select("part", F.lit(0).alias("place"), F.lit(0).cast("long").alias("row"), "keys", "counts").unionAll(asked)
+               .repartitionById(parts, "part").sortWithinPartitions("part", "place")
+               .mapInArrow(remote, "asker long, rows binary, target binary, background binary")
+               .repartition(parts, "asker").sortWithinPartitions("asker").mapInArrow(together, _LOSS_DDL))
     sums = first.where("part IS NULL").select(*_LOSS.names).unionAll(answers).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("target").alias("target"), F.sum("background").alias("background"))
     mean = {c: F.when(F.col("n_tokens") > 0, F.col(c) * UNIT / F.col("n_tokens")).otherwise(0.0) for c in ("target", "background")}
