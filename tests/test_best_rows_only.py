@@ -5,12 +5,12 @@ import pyarrow as pa
 import pytest
 
 from twinseek.functions.block_scores import RequestBatch, scored_blocks
-from twinseek.jobs import evaluation
+from twinseek.jobs import duplicates, evaluation
 from twinseek.operators import scoring
 
 
 @pytest.mark.parametrize("job, k", [
-    (evaluation.duplicate_recall, 5)])
+    (evaluation.duplicate_recall, 5), (duplicates.top_terms_recall, 5)])
 def test_only_the_best_rows_leave_a_task(spark, tiny, monkeypatch, job, k):
     asked = []
 
