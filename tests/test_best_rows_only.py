@@ -5,13 +5,13 @@ import pyarrow as pa
 import pytest
 
 from twinseek.functions.block_scores import RequestBatch, scored_blocks
-from twinseek.jobs import duplicates, evaluation
+from twinseek.jobs import duplicates, evaluation, search
 from twinseek.operators import scoring
 
 
 @pytest.mark.parametrize("job, k", [
-    (evaluation.duplicate_recall, 5), (duplicates.top_terms_recall, 5),
-    (duplicates.top_terms_search, 5)])
+    (evaluation.duplicate_recall, 5), (duplicates.top_terms_recall, 5), (duplicates.top_terms_search, 5),
+    (search.new_question_duplicates, 1)])
 def test_only_the_best_rows_leave_a_task(spark, tiny, monkeypatch, job, k):
     asked = []
 

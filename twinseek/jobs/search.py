@@ -162,6 +162,6 @@ def new_question_duplicates(spark: SparkSession, data_dir: str,
                         F.coalesce("body", F.lit("")).alias("text"), "tags")
     idx = corpus_index(spark, data_dir, index_dir)
     rv = persisted(vectorize_requests(reqs, idx))
-    best = top_k(cosine_scores(rv, idx.vectors, "any"), k=1)
+    best = top_k(cosine_scores(rv, idx.vectors, "any", k=1), k=1)
     return (best.where(F.round("score", SCORE_DECIMALS) >= threshold)
             .select(F.col("job").alias("question_id"), F.col("id").alias("match_id"), "score"))
