@@ -11,7 +11,8 @@ from twinseek.operators import scoring
 
 @pytest.mark.parametrize("job, k", [
     (evaluation.duplicate_recall, 5), (duplicates.top_terms_recall, 5), (duplicates.top_terms_search, 5),
-    (search.new_question_duplicates, 1), (search.score_format, 5), (search.title_lookup, 5)])
+    (search.new_question_duplicates, 1), (search.score_format, 5), (search.title_lookup, 5),
+    (search.topk_per_request, 5)])
 def test_only_the_best_rows_leave_a_task(spark, tiny, monkeypatch, job, k):
     asked = []
 
