@@ -187,7 +187,7 @@ def encode_texts(docs: DataFrame, definition: str, mean: int = CHUNK_BYTES) -> D
         for begin, end in slices(texts):
             yield cells(chunks(texts.slice(begin, end - begin), mean)[3]).ravel()
 
-    repeated = spark.sparkContext.broadcast(np.packbits(summed_cells(source.select("text"), counted, ROWS * CELLS, cap=2) > 1))
+    repeated = spark.sparkContext.broadcast(summed_cells(source.select("text"), counted, ROWS * CELLS, cap=2, reached=2))
 
     def split(texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Chunks, and whether each may occur again."""

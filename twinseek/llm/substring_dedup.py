@@ -101,9 +101,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, cells: int =
             new[1:] = (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1)
             yield cells_of_anchors(anchor[new], cells).ravel()
 
-    counts = summed_cells(source.select("text"), anchor_cells, ROWS * cells, cap=2)
-    repeated = spark.sparkContext.broadcast(np.packbits(counts > 1))
-    del counts
+    repeated = spark.sparkContext.broadcast(summed_cells(source.select("text"), anchor_cells, ROWS * cells, cap=2, reached=2))
 
     def suspects(words: Words) -> np.ndarray:
         """Indices of the words at which a window starts that may be repeated."""
