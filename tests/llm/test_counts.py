@@ -1,7 +1,8 @@
-"""The driver gets no more of the counts than it needs."""
+"""Counts come from every row, and the driver gets no more of them than it needs."""
 
 import numpy as np
 
+from twinseek.llm import near_dedup
 from twinseek.llm.sketches import BLOCK, summed_cells
 
 
@@ -17,3 +18,17 @@ def test_bits_of_cells_that_reach_a_count(spark):
     bits = summed_cells(rows, cells, n_cells, cap=2, reached=2)
     assert bits.nbytes == n_cells // 8 and counts.max() == 2
     assert (bits == np.packbits(counts > 1)).all()
+
+
+def test_near_duplicates_count_the_runs_of_all_texts(spark, monkeypatch):
+    # Made-up texts of distinct words.
+    texts = spark.range(50_100).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 12), i -> concat('w', id, 'x', i))) AS text")
+    counted = []
+
+    def spy(rows, *args, **kwargs):
+        counted.append(rows.count())
+        return summed_cells(rows, *args, **kwargs)
+
+    monkeypatch.setattr(near_dedup, "summed_cells", spy)
+    near_dedup.near_duplicate_classes(texts).count()
+    assert counted == [50_100]

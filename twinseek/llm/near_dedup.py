@@ -50,9 +50,9 @@ NEIGHBOURS = 3
 # Most ids that are sent to every task when texts are looked up (8 MB).
 MAX_SENT_IDS = 1_000_000
 
-# Texts whose runs are counted to put common runs last, and cells for the
-# counts. They change the order of runs only, not which links are found.
-COUNTED_TEXTS, CELLS = 50_000, 1 << 22
+# Cells for the counts of all runs, which put common runs last. They change the
+# order of runs only, not which links are found.
+CELLS = 1 << 22
 
 # Bits in the smallest bitmap of a text's runs.
 BITS = 1024
@@ -381,13 +381,12 @@ def _clusters(source: DataFrame, classes: DataFrame) -> DataFrame:
     class; two such documents are in one cluster. ``classes`` has the id and
     class_id of one document for each text."""
     spark = source.sparkSession
-    share = -(-classes.count() // COUNTED_TEXTS) or 1
 
     def counted(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for begin, end in slices(batch.column("text")):
             yield run_cells(labelled_runs(words_of(batch.column("text").slice(begin, end - begin)))[0])
 
-    counts = summed_cells(source.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).select("text"), counted, CELLS)
+    counts = summed_cells(source.select("text"), counted, CELLS)
     level = spark.sparkContext.broadcast(np.log2(counts + 1).astype(np.uint8))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
