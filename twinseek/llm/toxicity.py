@@ -2,8 +2,10 @@
 
 A logistic regression is fitted by FTRL-proximal: each weight has its own
 learning rate, which falls as its feature's gradients add up, and an L1
-penalty keeps weights of uninformative features at exactly zero. The few
-weights left are sent to all tasks, which score every document in place.
+penalty keeps weights of uninformative features at exactly zero. Labelled
+documents are dealt to parts, which tasks fit side by side, and the weights of
+the parts are averaged. The few weights left are sent to all tasks, which score
+every document in place.
 """
 
 from __future__ import annotations
@@ -18,13 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from twinseek.llm.words import Words, mixed, slices, words_of
+from twinseek.session import broadcast_if_small
 from twinseek.sources.tables import read_table
 
 CELLS = 1 << 20
 
-# Most labelled documents that the model is fitted on. They are those whose
-# hashed ids come first, so the sample has no bias towards any source.
-TRAINING_ROWS = 12_000
+# Labelled documents that one part is fitted on, about. They are dealt by a hash
+# of their id, so that no part has a bias towards any source.
+PART_ROWS = 12_000
+
+# Most labels that are sent to all tasks, about 50 bytes each.
+MAX_SENT_LABELS = 5_000_000
 
 
 @dataclass
@@ -86,38 +92,57 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, settings: Ftrl = Ftrl()
     return ToxicityModel(cells, w[cells], float(w[CELLS]))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS,
+def train_toxicity(docs: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS,
                    settings: Ftrl = Ftrl()) -> ToxicityModel:
-    """Fit a model on up to ``max_rows`` labelled documents.
+    """Fit a model on all labelled documents, in parts of about ``part_rows``.
 
     ``labels`` has doc_id and toxic (0 or 1); rows with a null in either are
     left out, and of several labels of a document the highest counts. Without
     any labelled document every score is one half.
     """
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-              .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+              .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic")))
+    labelled = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+                .join(broadcast_if_small(chosen, MAX_SENT_LABELS), "doc_id"))
+    parts = max(1, -(-labelled.count() // part_rows))
 
-    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, toxic = [], []
-        for batch in batches:
-            texts = batch.column("text")
-            toxic += batch.column("toxic").to_pylist()
-            for begin, end in slices(texts):
-                cells, text = features(words_of(texts.slice(begin, end - begin)))
-                own = np.unique(text * CELLS + cells)
-                rows += np.split(own % CELLS, np.searchsorted(own // CELLS, np.arange(1, end - begin)))
+    def fitted(rows: list[np.ndarray], toxic: list[int]) -> pa.RecordBatch:
         model = fit_ftrl(rows, np.asarray(toxic, float), settings)
-        yield pa.RecordBatch.from_pydict({"cells": [model.cells.tobytes()], "weights": [model.weights.tobytes()],
-                                          "bias": [model.bias]})
-
-    sample = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-              .join(F.broadcast(chosen), "doc_id"))
-    row = (sample.select("doc_id", "text", "toxic").repartition(1).sortWithinPartitions("doc_id", "text")
-           .mapInArrow(fitted, "cells binary, weights binary, bias double").collect())
-    if not row:
+        return pa.RecordBatch.from_pydict({"cell": np.append(model.cells, CELLS), "weight": np.append(model.weights, model.bias)})
+
+    def fitted_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, toxic, current = [], [], None
+        for batch in batches:
+            part = batch.column("part").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            for first, last in zip(edges, edges[1:]):
+                if first == last:
+                    continue
+                if rows and part[first] != current:
+                    yield fitted(rows, toxic)
+                    rows, toxic = [], []
+                current = part[first]
+                texts = batch.column("text").slice(first, last - first)
+                toxic += batch.column("toxic").slice(first, last - first).to_pylist()
+                for begin, end in slices(texts):
+                    cells, text = features(words_of(texts.slice(begin, end - begin)))
+                    own = np.unique(text * CELLS + cells)
+                    rows += np.split((own % CELLS).astype(np.int32), np.searchsorted(own // CELLS, np.arange(1, end - begin)))
+        if rows:
+            yield fitted(rows, toxic)
+
+    # A cell has at most one weight from each part. They are added in order of
+    # size, so that the sum doesn't depend on which task ends first.
+    total = F.aggregate(F.array_sort(F.collect_list("weight")), F.lit(0.0), lambda a, x: a + x)
+    found = (labelled.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
+             .repartition("part").sortWithinPartitions("part", "doc_id", "text")
+             .mapInArrow(fitted_parts, "cell long, weight double")
+             .groupBy("cell").agg(total.alias("weight"), F.count(F.lit(1)).alias("n")).orderBy("cell").toPandas())
+    if found.empty:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
-    return ToxicityModel(np.frombuffer(row[0].cells, np.int64), np.frombuffer(row[0].weights), row[0].bias)
+    # The last cell is the bias, which every part has.
+    weights = found["weight"].to_numpy() / found["n"].iat[-1]
+    return ToxicityModel(found["cell"].to_numpy()[:-1], weights[:-1], float(weights[-1]))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
