@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from twinseek.config import NUM_FEATURES
 from twinseek.functions.hashing import with_term_counts
 from twinseek.functions.text import clean_text, split_corpus_tags, tokenize
+from twinseek.functions.weights import weighed
 from twinseek.sources.questions import distinct_questions
 
 
@@ -129,10 +130,10 @@ def weigh_in_place(counts: DataFrame, idf: DataFrame,
                    num_features: int = NUM_FEATURES) -> DataFrame:
     """(id, title, tags, indices, tfs, values, norm) without a shuffle.
 
-    The dense IDF array is broadcast and each Arrow batch of documents is
-    weighted with NumPy: values = tfs * idf[indices], aligned with the
-    ascending indices, and the L2 norm per document. Unlike an explode,
-    join and regroup by id, no posting ever crosses the network.
+    The dense IDF array is broadcast and documents are weighted with NumPy, a
+    few at a time: values = tfs * idf[indices], aligned with the ascending
+    indices, and the L2 norm per document. Unlike an explode, join and regroup
+    by id, no posting ever crosses the network.
     """
     spark = counts.sparkSession
     table = spark.sparkContext.broadcast(dense_table(idf, num_features=num_features))
@@ -140,22 +141,4 @@ def weigh_in_place(counts: DataFrame, idf: DataFrame,
     schema = StructType(list(cols.schema.fields) + [
         StructField("values", ArrayType(DoubleType())), StructField("norm", DoubleType())])
 
-    def weigh_batches(batches):
-        weights_of = table.value
-        for pdf in batches:
-            lens = np.fromiter((len(x) for x in pdf["indices"]), dtype=np.int64, count=len(pdf))
-            nonempty = [i for i in range(len(pdf)) if lens[i]]
-            if nonempty:
-                idx = np.concatenate([np.asarray(pdf["indices"].iat[i], dtype=np.int64)
-                                      for i in nonempty])
-                tf = np.concatenate([np.asarray(pdf["tfs"].iat[i], dtype=np.float64)
-                                     for i in nonempty])
-            else:
-                idx, tf = np.zeros(0, dtype=np.int64), np.zeros(0)
-            w = tf * weights_of[idx]
-            owner = np.repeat(np.arange(len(pdf)), lens)
-            pdf["norm"] = np.sqrt(np.bincount(owner, weights=w * w, minlength=len(pdf)))
-            pdf["values"] = np.split(w, np.cumsum(lens)[:-1]) if len(pdf) else []
-            yield pdf
-
-    return cols.mapInPandas(weigh_batches, schema)
+    return cols.mapInArrow(lambda batches: weighed(batches, table.value), schema)
