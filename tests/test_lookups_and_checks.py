@@ -8,7 +8,7 @@ from twinseek.operators.features import document_counts, fit_idf, question_token
 from twinseek.operators.quantize import quantized_view
 from twinseek.operators.scoring import candidate_pairs
 from twinseek.operators.similarity_join import top_terms_table
-from twinseek.operators.tags import question_tags, tag_index, tag_lookup, unknown_tags
+from twinseek.operators.tags import candidate_counts, question_tags, tag_index, tag_lookup, unknown_tags
 from twinseek.operators.topk import attach_titles
 from twinseek.sources.questions import question_project
 
@@ -83,3 +83,22 @@ def test_vector_reports(spark):
     # Half precision keeps 11 significant bits.
     for r in quantized_view(vectors).join(vectors.select("id", F.col("values").alias("exact")), "id").collect():
         assert all(abs(a - b) <= abs(b) * 2 ** -11 for a, b in zip(r["values"], r["exact"]))
+
+
+def test_candidate_counts_equal_counted_pairs(spark):
+    many = [f"t{i}" for i in range(9)]
+    lists = [["a"], ["b", "a"], ["a", "b", "c"], ["c"], ["d"], [], many, ["t1", "a"]]
+    asked = {"one": ["a"], "two": ["a", "b"], "three": ["c", "b", "x"], "long": many, "some": ["t3", "t1"], "none": []}
+    tagged = spark.createDataFrame(list(enumerate(lists)), "id bigint, tags array<string>")
+    requests = spark.createDataFrame([(j, t) for j, t in asked.items()], "job string, tags array<string>")
+    got = {r.job: (r.any_count, r.all_count) for r in candidate_counts(requests, tagged).collect()}
+    for job, tags in asked.items():
+        n = [sum(1 for own in lists if test(t in own for t in tags)) if tags else 0 for test in (any, all)]
+        assert got.get(job, (0, 0)) == tuple(n)
+
+
+def test_counting_makes_no_row_for_each_candidate(spark):
+    tagged = spark.range(20_000).select("id", F.array(F.lit("a")).alias("tags"))
+    requests = spark.range(20_000).select(F.col("id").cast("string").alias("job"), F.array(F.lit("a")).alias("tags"))
+    counts = candidate_counts(requests, tagged)
+    assert counts.where("any_count = 20000 AND all_count = 20000").count() == 20_000
