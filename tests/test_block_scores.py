@@ -1,14 +1,16 @@
 """Block-wise scores against the join of postings, and the rounding that ranks them."""
 
 import math
+import pickle
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from twinseek.functions import block_scores
-from twinseek.functions.block_scores import rounded
+from twinseek.functions.block_scores import RequestBatch, rounded
 from twinseek.operators.scoring import cosine_scores
 from twinseek.operators.topk import top_k
 
@@ -64,3 +66,14 @@ def test_nothing_to_score(sides):
     requests, docs = sides
     assert cosine_scores(requests.where("false"), docs, small=True).count() == 0
     assert cosine_scores(requests, docs.where("false"), small=True, k=5).count() == 0
+
+
+def test_requests_are_sent_once_whatever_their_tags():
+    def size(n_tags):
+        requests = 200
+        batch = RequestBatch(pa.array([str(r) for r in range(requests)]), [[f"t{k}" for k in range(n_tags)]] * requests,
+                             [list(range(100))] * requests, [[1.0] * 100] * requests, np.full(requests, 10.0))
+        assert len(batch.by_tag) == n_tags
+        return len(pickle.dumps(batch))
+
+    assert size(8) < 1.2 * size(1)
