@@ -15,7 +15,7 @@ from twinseek.operators.topk import attach_titles, top_k
 from twinseek.plans.index import Index
 from twinseek.plans.results import display_rows, read_results, write_results
 from twinseek.plans.search import rank_matches, search, vectorize_requests
-from twinseek.session import persisted, scratch_path
+from twinseek.session import materialize, persisted, scratch_path
 from twinseek.sources.changes import latest_changes, new_questions
 from twinseek.sources.questions import distinct_questions
 
@@ -127,7 +127,8 @@ def similar_search_all_tags(spark: SparkSession, data_dir: str, index_dir: str |
 def quantized_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """As similar_search, against half-precision stored weights."""
     idx = corpus_index(spark, data_dir)
-    qidx = Index(counts=idx.counts, idf=idx.idf, vectors=quantized_view(idx.vectors),
+    # Stored, since each slice of the requests reads them.
+    qidx = Index(counts=idx.counts, idf=idx.idf, vectors=materialize(quantized_view(idx.vectors), "half-vectors"),
                  num_docs=idx.num_docs, num_features=idx.num_features)
     return search(requests(spark, data_dir), qidx)
 
