@@ -133,6 +133,14 @@ def test_slices_hold_every_request_once(spark, index):
     rv.unpersist()
 
 
+def test_large_batches_fit_into_more_slices(spark):
+    rv = spark.range(2000).select(F.col("id").cast("string").alias("job"), F.array(F.lit("a")).alias("tags"),
+                                  F.sequence(F.lit(1), F.lit(10)).alias("indices"))
+    slices = request_slices(rv, max_bytes=30_000)
+    assert len(slices) > 32 and all(fits for _, fits in slices)
+    assert sum(part.count() for part, _ in slices[:3]) < 100
+
+
 def test_search_job_over_a_stored_index(spark, tiny, scratch):
     index_build(spark, tiny, scratch)
     assert _ranked(similar_search(spark, tiny, scratch)) == _ranked(similar_search(spark, tiny))
